@@ -42,7 +42,8 @@ def customer_sales(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """Per line: the person's running spend, lifetime spend, cumulative share and price rank.
 
     Lines are ordered within each ``customer_unique_id`` by shipping limit,
-    order and line number.  The running sum is split by shipping day; the
+    order and line number (lines without a number last, then by price, so
+    the order is the same every run).  The running sum is split by shipping day; the
     price rank is a dense rank over the person's distinct prices, split by
     whole price.  Freight is excluded.  The share is rounded half to even on the
     binary value and is null when the person's total is 0.
@@ -55,7 +56,7 @@ def customer_sales(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
     person = ["customer_unique_id"]
     totals = running_totals(
         lines, person,
-        [F.col("shipping_limit_date"), F.col("order_id"), F.col("order_item_id")],
+        [F.col("shipping_limit_date"), F.col("order_id"), F.col("order_item_id").asc_nulls_last(), F.col("price")],
         F.to_date("shipping_limit_date"),
         {"cumulative_sales": F.col("price")},
     )
@@ -92,7 +93,8 @@ def category_delivery_time(items: DataFrame, orders: DataFrame, products: DataFr
     """Per delivered line: its category's rolling means over 3, 7 and 14 rows, and the mean.
 
     Rows are ordered within each category by delivery days, order and line
-    number; the frames count rows, not days.  Positions are computed split by
+    number (lines without a number last, then by product); the frames count
+    rows, not days.  Positions are computed split by
     delivery hour, then the rolling frames run per chunk of consecutive rows.
     The category mean comes from the same pass's totals.  All means are
     rounded half to even on the binary value.
@@ -101,7 +103,8 @@ def category_delivery_time(items: DataFrame, orders: DataFrame, products: DataFr
     cat = ["product_category_name"]
     positioned = running_totals(
         lines, cat,
-        [F.col("delivery_time_days"), F.col("order_id"), F.col("order_item_id")],
+        [F.col("delivery_time_days"), F.col("order_id"), F.col("order_item_id").asc_nulls_last(),
+         F.col("product_id")],
         F.floor(F.col("delivery_time_days") * 24),
         {"__days": F.col("delivery_time_days")},
     )

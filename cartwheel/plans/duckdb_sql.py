@@ -230,9 +230,9 @@ delivered_lines AS (
   WHERE o.delivery_time_days > 0),
 category_delivery AS (
   SELECT order_id, product_id, product_category_name, delivery_time_days,
-         {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name ORDER BY delivery_time_days, order_id, order_item_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')} AS rolling_avg_3d,
-         {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name ORDER BY delivery_time_days, order_id, order_item_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)')} AS rolling_avg_7d,
-         {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name ORDER BY delivery_time_days, order_id, order_item_id ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)')} AS rolling_avg_14d,
+         {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name ORDER BY delivery_time_days, order_id, order_item_id NULLS LAST, product_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')} AS rolling_avg_3d,
+         {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name ORDER BY delivery_time_days, order_id, order_item_id NULLS LAST, product_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)')} AS rolling_avg_7d,
+         {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name ORDER BY delivery_time_days, order_id, order_item_id NULLS LAST, product_id ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)')} AS rolling_avg_14d,
          {_round2('avg(delivery_time_days) OVER (PARTITION BY product_category_name)')} AS category_mean
   FROM delivered_lines)
 """
@@ -346,7 +346,7 @@ SELECT customer_unique_id, order_id, price, cumulative_sales, total_customer_sal
 FROM (
   SELECT c.customer_unique_id, i.order_id, i.price,
          sum(i.price) OVER (PARTITION BY c.customer_unique_id
-                            ORDER BY i.shipping_limit_date, i.order_id, i.order_item_id
+                            ORDER BY i.shipping_limit_date, i.order_id, i.order_item_id NULLS LAST, i.price
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_sales,
          sum(i.price) OVER (PARTITION BY c.customer_unique_id) AS total_customer_sales,
          CAST(dense_rank() OVER (PARTITION BY c.customer_unique_id ORDER BY i.price DESC) AS INTEGER) AS price_rank
