@@ -259,16 +259,6 @@ def fact_order_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_order_items(clean.get("order_items"), clean.get("orders"))
 
 
-def fact_order_items_default_installments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact built from lines without installments, derived from payments (default 1)."""
-    clean = CleanTables.of(spark, source_dir)
-    if not (clean.has("order_items") and clean.has("orders")):
-        return spark.createDataFrame([], ddl(STAR_TABLES["fact_order_items"].columns))
-    lines = clean.get("order_items").drop("payment_installments")
-    has_pay = clean.has("order_payments")
-    return fact_order_items(lines, clean.get("orders"), clean.get("order_payments") if has_pay else None, has_pay)
-
-
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and replace the five warehouse tables; one status row per table."""
     res = StarTables.of(spark, source_dir).load()
