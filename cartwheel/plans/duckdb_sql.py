@@ -478,3 +478,22 @@ SELECT 'delivery_date_id', count(*) FILTER (WHERE delivery_date_id IS NULL),
        count(*) FILTER (WHERE delivery_date_id = 0),
        count(*) FILTER (WHERE delivery_date_id IS NOT NULL AND delivery_date_id <> 0
                         AND delivery_date_id NOT IN (SELECT date_id FROM s_date)) FROM s_fact""")
+
+CUSTOMER_SPEND_STREAM_SQL = _q("""
+SELECT c.customer_unique_id, count(*) AS line_count, sum(i.price) AS total_spend
+FROM raw_order_items i JOIN c_orders o USING (order_id) JOIN c_customers c USING (customer_id)
+GROUP BY c.customer_unique_id""")
+
+CATEGORY_DELIVERY_STREAM_SQL = _q(f"""
+SELECT p.product_category_name, count(*) AS line_count, avg(o.delivery_time_days) AS mean_days
+FROM raw_order_items i
+JOIN c_products p USING (product_id)
+JOIN (SELECT order_id, {_days('order_purchase_timestamp', 'order_delivered_customer_date')} AS delivery_time_days
+      FROM c_orders) o USING (order_id)
+WHERE o.delivery_time_days > 0
+GROUP BY p.product_category_name""")
+
+DAILY_ORDERS_STREAM_SQL = f"""
+SELECT CAST({_ts('order_purchase_timestamp')} AS DATE) AS purchase_date, count(*) AS order_count
+FROM raw_orders WHERE {_ts('order_purchase_timestamp')} IS NOT NULL
+GROUP BY 1"""
