@@ -270,8 +270,11 @@ def city_name_title_case(*cities: DataFrame) -> DataFrame:
 
 # Jobs over one raw input folder.
 
-def _clean(spark: SparkSession, source_dir: str) -> CleanTables:
-    return CleanTables.of(spark, source_dir)
+def _clean(spark: SparkSession, source_dir: str, *needed: str) -> CleanTables:
+    clean = CleanTables.of(spark, source_dir)
+    if len(needed) > 1:
+        clean.warm(*needed)
+    return clean
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -279,14 +282,14 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def customer_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "order_items", "orders", "customers")
     if not all(c.has(t) for t in ("order_items", "orders", "customers")):
         return _empty(spark, ddl(CUSTOMER_SALES_COLUMNS))
     return customer_sales(c.get("order_items"), c.get("orders"), c.get("customers"))
 
 
 def category_delivery_time_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "order_items", "orders", "products")
     if not all(c.has(t) for t in ("order_items", "orders", "products")):
         return _empty(spark, ddl(CATEGORY_DELIVERY_COLUMNS))
     return category_delivery_time(c.get("order_items"), c.get("orders"), c.get("products"))
@@ -305,18 +308,18 @@ def approx_state_persons_table(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customer_lifetime_spend_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "order_items", "orders", "customers")
     return customer_lifetime_spend(c.frame_or_empty("order_items"), c.frame_or_empty("orders"),
                                    c.frame_or_empty("customers"))
 
 
 def customer_order_frequency_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "orders", "customers")
     return customer_order_frequency(c.frame_or_empty("orders"), c.frame_or_empty("customers"))
 
 
 def late_delivery_by_state_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "orders", "customers")
     return late_delivery_by_state(c.frame_or_empty("orders"), c.frame_or_empty("customers"))
 
 
@@ -325,18 +328,18 @@ def payment_type_summary_table(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def order_payment_reconciliation_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "order_items", "order_payments")
     return order_payment_reconciliation(c.frame_or_empty("order_items"), c.frame_or_empty("order_payments"))
 
 
 def category_review_scores_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "order_reviews", "order_items", "products")
     return category_review_scores(c.frame_or_empty("order_reviews"), c.frame_or_empty("order_items"),
                                   c.frame_or_empty("products"))
 
 
 def seller_review_scores_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _clean(spark, source_dir)
+    c = _clean(spark, source_dir, "order_reviews", "order_items")
     return seller_review_scores(c.frame_or_empty("order_reviews"), c.frame_or_empty("order_items"))
 
 

@@ -23,6 +23,7 @@ from cartwheel.functions.time import elapsed_days, parse_timestamp
 from cartwheel.operators.quality import ContractViolation, check_table, conform, drop_raw_text, raw_text_column
 from cartwheel.operators.transforms import keep_first, nan_to_null
 from cartwheel.schemas import CONTRACTS, INDEPENDENT_TABLES, PRODUCT_HEADER_FIXES, RAW_OF, ddl
+from cartwheel.session import run_parallel
 from cartwheel.sources.raw import ORDER_COLUMNS, read_raw
 
 ORDER_STAMPS = (
@@ -261,6 +262,19 @@ class CleanTables:
         except Exception as exc:  # reading or casting failed: the table is rejected
             return StageResult(table, "failed", reason=f"{type(exc).__name__}: {exc}")
 
+    def warm(self, *tables: str) -> None:
+        """Clean and check several tables at once (order lines after their inputs)."""
+        wanted = [t for t in (tables or (*INDEPENDENT_TABLES, "order_items")) if t not in self._results]
+        first = [t for t in wanted if t != "order_items"]
+        if "order_items" in wanted:
+            first += [t for t in ITEM_INPUTS if t not in self._results and t not in first]
+        done = run_parallel({t: (lambda t=t: self.result(t)) for t in first})
+        for t, res in done.items():
+            if isinstance(res, Exception):
+                self._results[t] = StageResult(t, "failed", reason=f"{type(res).__name__}: {res}")
+        if "order_items" in wanted:
+            self.result("order_items")
+
     def get(self, table: str) -> DataFrame:
         res = self.result(table)
         if res.status != "ok":
@@ -277,6 +291,7 @@ class CleanTables:
         return empty_frame(self.spark, CONTRACTS[table].columns)
 
     def all_results(self) -> list[StageResult]:
+        self.warm()
         return [self.result(t) for t in (*INDEPENDENT_TABLES, "order_items")]
 
 

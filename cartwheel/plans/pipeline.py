@@ -24,7 +24,7 @@ from cartwheel.plans.analytics import category_delivery_time, customer_sales
 from cartwheel.plans.cleaning import CleanTables, StageResult
 from cartwheel.plans.warehouse import StarTables, load_star
 from cartwheel.schemas import INDEPENDENT_TABLES
-from cartwheel.session import job_dir
+from cartwheel.session import job_dir, run_parallel
 from cartwheel.sources.csv import read_csv_folder, write_csv_folder
 from cartwheel.sources.warehouse import ErrorLog, Warehouse
 
@@ -75,6 +75,7 @@ class PublishedTables(CleanTables):
 def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
     """Clean, check and write the nine tables and the two analytics tables."""
     clean = PublishedTables(spark, source_dir, out_dir)
+    clean.warm()
     statuses: list[tuple[str, str, int]] = []
     tables: dict[str, DataFrame] = {}
     for stage in CLEAN_STAGES:
@@ -88,16 +89,16 @@ def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
                 "category_delivery_time": lambda: category_delivery_time(tables["order_items"], tables["orders"],
                                                                          tables["products"])}
     blocked = [t for t in ANALYTICS_INPUTS if t not in tables]
+    done = {} if blocked else run_parallel(
+        {s: (lambda s=s: _publish(spark, builders[s](), clean_folder(out_dir, s))) for s in ANALYTICS_STAGES})
     for stage in ANALYTICS_STAGES:
         if blocked:
             statuses.append((stage, "skipped", 0))
-            continue
-        try:
-            written = _publish(spark, builders[stage](), clean_folder(out_dir, stage))
-            tables[stage] = written
-            statuses.append((stage, "ok", written.count()))
-        except Exception:  # the stage fails alone
+        elif isinstance(done[stage], Exception):  # the stage fails alone
             statuses.append((stage, "failed", 0))
+        else:
+            tables[stage] = done[stage]
+            statuses.append((stage, "ok", done[stage].count()))
     return CleanRun(statuses, tables, clean)
 
 

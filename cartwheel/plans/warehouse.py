@@ -1,14 +1,15 @@
 """The star schema: four dimensions and the line-grain sales fact.
 
-Builders take clean tables and return lazy frames.  :func:`load_warehouse`
-builds all five, stages each with a reliable checkpoint (in the cluster's
-shared checkpoint folder), checks them, and only then replaces the five
-warehouse tables; if a required input is missing or a build fails, nothing is
-replaced and one row is appended to the error log.
+Builders take clean tables and return lazy frames.  :func:`load_star` builds
+all five, stages each as Parquet in the cluster's shared checkpoint folder,
+checks them, and only then replaces the five warehouse tables; if a required
+input is missing or a build fails, nothing is replaced and one row is appended
+to the error log.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.time import calendar_parts, date_key, elapsed_whole_days
 from cartwheel.plans.cleaning import CleanTables, order_installments
 from cartwheel.schemas import STAR_ORDER, STAR_TABLES, ddl
-from cartwheel.session import job_dir
+from cartwheel.session import job_dir, remove_own_folder, run_parallel, shared_dir
 from cartwheel.sources.warehouse import ErrorLog, Warehouse, conform_star
 
 # The clean tables a load needs, in the order a missing one is reported.
@@ -138,31 +139,48 @@ class LoadResult:
     error: str = ""
 
 
-def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog) -> LoadResult:
-    """Build, stage and check all five star tables, then replace them in ``warehouse``."""
+def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, staging_root: str | None = None
+              ) -> LoadResult:
+    """Build, stage and check all five star tables, then replace them in ``warehouse``.
+
+    Each table is computed once, into a staging folder of this run under the
+    shared checkpoint folder; row counts are taken from the staged files; only
+    when all five are staged are the warehouse tables replaced, from the staged
+    copies.  The staging folder is removed afterwards.
+    """
+    spark = clean.spark
+    clean.warm(*REQUIRED_INPUTS, "geolocation", "category_translation")
     missing = [t for t in REQUIRED_INPUTS if not clean.has(t)]
     if missing:
         msg = f"required clean input {missing[0]} is unavailable: {clean.result(missing[0]).reason}"
         error_log.append(missing[0], msg)
         return LoadResult([(t, "failed", 0) for t in STAR_ORDER], {}, msg)
-    current = "build"
+    staging = f"{staging_root or shared_dir(spark)}/cartwheel/_staging/{uuid.uuid4().hex}"
     try:
-        staged: dict[str, DataFrame] = {}
-        counts: dict[str, int] = {}
-        for name, frame in build_star(clean).items():
-            current = name
-            staged[name] = frame.checkpoint(eager=True)
-            counts[name] = staged[name].count()
-        for name in STAR_ORDER:
-            current = name
-            warehouse.write(name, staged[name])
+        built = build_star(clean)
+        stage_writes = run_parallel({n: (lambda n=n: built[n].write.parquet(f"{staging}/{n}")) for n in STAR_ORDER})
+        _raise_first(stage_writes)
+        staged = {n: spark.read.parquet(f"{staging}/{n}") for n in STAR_ORDER}
+        counts = run_parallel({n: staged[n].count for n in STAR_ORDER})
+        _raise_first(counts)
+        _raise_first(run_parallel({n: (lambda n=n: warehouse.write(n, staged[n])) for n in STAR_ORDER}))
     except Exception as exc:  # the load is all-or-nothing from the caller's view
+        table = getattr(exc, "table_name", "fact_order_items")
         msg = f"{type(exc).__name__}: {exc}"[:4000]
-        error_log.append(current, msg)
+        error_log.append(table, msg)
         return LoadResult([(t, "failed", 0) for t in STAR_ORDER], {}, msg)
+    finally:
+        remove_own_folder(spark, staging)
     return LoadResult([(t, "ok", counts[t]) for t in STAR_ORDER], {t: warehouse.read(t) for t in STAR_ORDER})
 
 
+def _raise_first(results: dict) -> None:
+    for name, res in results.items():
+        if isinstance(res, Exception):
+            res.table_name = name
+            raise res
+
+
 class StarTables:
     """The loaded warehouse of one raw input folder, loaded once per session."""
 
@@ -212,6 +230,7 @@ def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customers_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension: clean customers with zip centroids of clean geolocation."""
     clean = CleanTables.of(spark, source_dir)
+    clean.warm("customers", "geolocation")
     if not clean.has("customers"):
         return spark.createDataFrame([], ddl(STAR_TABLES["dim_customers"].columns))
     geo = clean.get("geolocation") if clean.has("geolocation") else None
@@ -229,6 +248,7 @@ def dim_customers_ungeocoded(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_products_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: clean products with the English name from the clean lookup."""
     clean = CleanTables.of(spark, source_dir)
+    clean.warm("products", "category_translation")
     if not clean.has("products"):
         return spark.createDataFrame([], ddl(STAR_TABLES["dim_products"].columns))
     trans = clean.get("category_translation") if clean.has("category_translation") else None
@@ -254,6 +274,7 @@ def dim_sellers_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_order_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line-grain fact of ``source_dir``'s clean lines and orders."""
     clean = CleanTables.of(spark, source_dir)
+    clean.warm("order_items", "orders")
     if not (clean.has("order_items") and clean.has("orders")):
         return spark.createDataFrame([], ddl(STAR_TABLES["fact_order_items"].columns))
     return fact_order_items(clean.get("order_items"), clean.get("orders"))

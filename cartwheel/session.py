@@ -72,3 +72,34 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source) if "://" not in source else source).hex[:12]
     return f"{shared_dir(spark)}/cartwheel/{job}/{tag}"
+
+
+def run_parallel(tasks: dict, workers: int = 8) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at once.
+
+    Spark schedules jobs from several threads of one application side by side,
+    so small per-table jobs - validations, writes of independent tables - share
+    the cluster instead of queueing.  Returns name -> result, or the exception a
+    step raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    out = {}
+    if not tasks:
+        return out
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        for name, fut in futures.items():
+            try:
+                out[name] = fut.result()
+            except Exception as exc:  # reported to the caller per step
+                out[name] = exc
+    return out
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (staging data), through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
