@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.time import calendar_parts, date_key, elapsed_whole_days
+from cartwheel.operators.transforms import default_missing
 from cartwheel.plans.cleaning import CleanTables, order_installments
 from cartwheel.schemas import STAR_ORDER, STAR_TABLES, ddl
 from cartwheel.session import job_dir, remove_own_folder, run_parallel, shared_dir
@@ -107,7 +108,7 @@ def fact_order_items(items: DataFrame, orders: DataFrame, payments: DataFrame |
             out = out.withColumn("payment_installments",
                                  F.coalesce(F.col("payment_installments"), F.lit(1).cast("bigint")))
         else:
-            out = out.withColumn("payment_installments", F.lit(1).cast("bigint"))
+            out = default_missing(out, {"payment_installments": 1}, {"payment_installments": "bigint"})
     out = out.withColumns({
         "purchase_date_id": date_key("order_purchase_timestamp"),
         "delivery_date_id": F.coalesce(date_key("order_delivered_customer_date"), F.lit(0)),

@@ -22,6 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.cartwheel.output.dir", f"{scratch}/out")
+        .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
