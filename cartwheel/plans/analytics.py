@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.numeric import round2
+from cartwheel.functions.numeric import exact_sum, money, round2
 from cartwheel.functions.text import title_case
 from cartwheel.functions.time import elapsed_days
 from cartwheel.operators.windows import GROUP_ROWS, POSITION, dense_rank_split, rolling_means, running_totals
@@ -58,14 +58,15 @@ def customer_sales(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
         lines, person,
         [F.col("shipping_limit_date"), F.col("order_id"), F.col("order_item_id").asc_nulls_last(), F.col("price")],
         F.to_date("shipping_limit_date"),
-        {"cumulative_sales": F.col("price")},
+        {"cumulative_sales": money("price")},
     )
     ranked = dense_rank_split(totals, person, "price", -F.floor("price"), name="price_rank")
-    total = F.col("__total_cumulative_sales")
+    running = F.col("cumulative_sales").cast("double")
+    total = F.col("__total_cumulative_sales").cast("double")
     return ranked.select(
-        "customer_unique_id", "order_id", "price", "cumulative_sales",
+        "customer_unique_id", "order_id", "price", running.alias("cumulative_sales"),
         total.alias("total_customer_sales"),
-        round2(F.try_divide(F.col("cumulative_sales"), total) * 100).alias("percent_of_total"),
+        round2(F.try_divide(running, total) * 100).alias("percent_of_total"),
         "price_rank",
     )
 
@@ -161,8 +162,8 @@ def customer_lifetime_spend(items: DataFrame, orders: DataFrame, customers: Data
     return person_lines(items, orders, customers).groupBy("customer_unique_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("line_count"),
-        F.sum("price").alias("total_spend"),
-        F.sum("freight_value").alias("total_freight"),
+        exact_sum("price").alias("total_spend"),
+        exact_sum("freight_value").alias("total_freight"),
         F.min("order_purchase_timestamp").alias("first_purchase"),
         F.max("order_purchase_timestamp").alias("last_purchase"),
     )
@@ -196,7 +197,7 @@ def payment_type_summary(payments: DataFrame) -> DataFrame:
     return payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payment_rows"),
         F.count_distinct("order_id").alias("order_count"),
-        F.sum("payment_value").alias("total_value"),
+        exact_sum("payment_value").alias("total_value"),
         F.avg("payment_installments").alias("mean_installments"),
     )
 
@@ -206,11 +207,12 @@ def order_payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataF
 
     Both sides are reduced to one row per order before the full outer join.
     """
-    cost = items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("items_total"))
-    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid_total"))
+    cost = items.groupBy("order_id").agg(F.sum(money("price") + money("freight_value")).alias("items_total"))
+    paid = payments.groupBy("order_id").agg(F.sum(money("payment_value")).alias("paid_total"))
     both = cost.join(paid, "order_id", "full_outer")
-    return both.select("order_id", "items_total", "paid_total",
-                       (F.col("paid_total") - F.col("items_total")).alias("difference"))
+    return both.select("order_id", F.col("items_total").cast("double").alias("items_total"),
+                       F.col("paid_total").cast("double").alias("paid_total"),
+                       (F.col("paid_total") - F.col("items_total")).cast("double").alias("difference"))
 
 
 def category_review_scores(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -268,7 +268,7 @@ FROM d_fact f LEFT JOIN pay_per_order p USING (order_id)""")
 
 REPORT_CATEGORY_SALES_SQL = _q("""
 SELECT dp.product_category_name_english AS category, count(f.order_id) AS order_count,
-       sum(f.total_price) AS total_sales, avg(f.total_price) AS average_order_value
+       CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) / count(f.total_price) AS average_order_value
 FROM s_fact f JOIN s_products dp USING (product_id)
 GROUP BY dp.product_category_name_english, dp.product_category_name""")
 
@@ -284,24 +284,24 @@ GROUP BY c.customer_state""")
 
 MONTHLY_CATEGORY_SALES_SQL = _q("""
 SELECT d.year, d.month, p.product_category_name, count(*) AS line_count,
-       count(DISTINCT f.order_id) AS order_count, sum(f.total_price) AS total_sales
+       count(DISTINCT f.order_id) AS order_count, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
 FROM s_fact f JOIN s_products p USING (product_id) JOIN s_date d ON f.purchase_date_id = d.date_id
 GROUP BY d.year, d.month, p.product_category_name""")
 
 QUARTERLY_SALES_SQL = _q("""
 SELECT d.year, d.quarter, count(*) AS line_count, count(DISTINCT f.order_id) AS order_count,
-       sum(f.price) AS total_price_sum, sum(f.freight_value) AS total_freight
+       CAST(sum(CAST(f.price AS DECIMAL(18,4))) AS DOUBLE) AS total_price_sum, CAST(sum(CAST(f.freight_value AS DECIMAL(18,4))) AS DOUBLE) AS total_freight
 FROM s_fact f JOIN s_date d ON f.purchase_date_id = d.date_id
 GROUP BY d.year, d.quarter""")
 
 WEEKDAY_SALES_SQL = _q("""
-SELECT d.day_of_week, d.is_weekend, count(*) AS line_count, sum(f.total_price) AS total_sales
+SELECT d.day_of_week, d.is_weekend, count(*) AS line_count, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
 FROM s_fact f JOIN s_date d ON f.purchase_date_id = d.date_id
 GROUP BY d.day_of_week, d.is_weekend""")
 
 SELLER_STATE_SALES_SQL = _q("""
 SELECT s.seller_state, count(DISTINCT f.seller_id) AS active_sellers, count(*) AS line_count,
-       sum(f.total_price) AS total_sales
+       CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
 FROM s_fact f JOIN s_sellers s USING (seller_id)
 GROUP BY s.seller_state""")
 
@@ -312,11 +312,11 @@ FROM s_fact f JOIN s_customers c USING (customer_id) JOIN s_date d ON f.purchase
 GROUP BY c.customer_state, d.year, d.month""")
 
 SELLER_MONTHLY_RUNNING_SALES_SQL = _q("""
-SELECT seller_id, year, month, month_sales,
-       sum(month_sales) OVER (PARTITION BY seller_id ORDER BY year, month
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_sales,
+SELECT seller_id, year, month, CAST(month_sales AS DOUBLE) AS month_sales,
+       CAST(sum(month_sales) OVER (PARTITION BY seller_id ORDER BY year, month
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_sales,
        CAST(dense_rank() OVER (PARTITION BY seller_id ORDER BY month_sales DESC) AS INTEGER) AS month_rank
-FROM (SELECT f.seller_id, d.year, d.month, sum(f.price) AS month_sales
+FROM (SELECT f.seller_id, d.year, d.month, sum(CAST(f.price AS DECIMAL(18,4))) AS month_sales
       FROM s_fact f JOIN s_date d ON f.purchase_date_id = d.date_id
       GROUP BY f.seller_id, d.year, d.month)""")
 
@@ -345,10 +345,11 @@ SELECT customer_unique_id, order_id, price, cumulative_sales, total_customer_sal
        price_rank
 FROM (
   SELECT c.customer_unique_id, i.order_id, i.price,
-         sum(i.price) OVER (PARTITION BY c.customer_unique_id
+         CAST(sum(CAST(i.price AS DECIMAL(18,4))) OVER (PARTITION BY c.customer_unique_id
                             ORDER BY i.shipping_limit_date, i.order_id, i.order_item_id NULLS LAST, i.price
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_sales,
-         sum(i.price) OVER (PARTITION BY c.customer_unique_id) AS total_customer_sales,
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_sales,
+         CAST(sum(CAST(i.price AS DECIMAL(18,4))) OVER (PARTITION BY c.customer_unique_id) AS DOUBLE)
+           AS total_customer_sales,
          CAST(dense_rank() OVER (PARTITION BY c.customer_unique_id ORDER BY i.price DESC) AS INTEGER) AS price_rank
   FROM c_items i JOIN c_orders o USING (order_id) JOIN c_customers c USING (customer_id))""")
 
@@ -361,7 +362,7 @@ FROM delivered_lines GROUP BY product_category_name""")
 
 CUSTOMER_LIFETIME_SPEND_SQL = _q("""
 SELECT c.customer_unique_id, count(DISTINCT i.order_id) AS order_count, count(*) AS line_count,
-       sum(i.price) AS total_spend, sum(i.freight_value) AS total_freight,
+       CAST(sum(CAST(i.price AS DECIMAL(18,4))) AS DOUBLE) AS total_spend, CAST(sum(CAST(i.freight_value AS DECIMAL(18,4))) AS DOUBLE) AS total_freight,
        min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
 FROM c_items i JOIN c_orders o USING (order_id) JOIN c_customers c USING (customer_id)
 GROUP BY c.customer_unique_id""")
@@ -383,13 +384,16 @@ GROUP BY c.customer_state""")
 
 PAYMENT_TYPE_SUMMARY_SQL = _q("""
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS order_count,
-       sum(payment_value) AS total_value, avg(payment_installments) AS mean_installments
+       CAST(sum(CAST(payment_value AS DECIMAL(18,4))) AS DOUBLE) AS total_value, avg(payment_installments) AS mean_installments
 FROM c_payments GROUP BY payment_type""")
 
 ORDER_PAYMENT_RECONCILIATION_SQL = _q("""
-SELECT order_id, i.items_total, p.paid_total, p.paid_total - i.items_total AS difference
-FROM (SELECT order_id, sum(price + freight_value) AS items_total FROM c_items GROUP BY order_id) i
-FULL OUTER JOIN (SELECT order_id, sum(payment_value) AS paid_total FROM c_payments GROUP BY order_id) p
+SELECT order_id, CAST(i.items_total AS DOUBLE) AS items_total, CAST(p.paid_total AS DOUBLE) AS paid_total,
+       CAST(p.paid_total - i.items_total AS DOUBLE) AS difference
+FROM (SELECT order_id, sum(CAST(price AS DECIMAL(18,4)) + CAST(freight_value AS DECIMAL(18,4))) AS items_total
+      FROM c_items GROUP BY order_id) i
+FULL OUTER JOIN (SELECT order_id, sum(CAST(payment_value AS DECIMAL(18,4))) AS paid_total
+                 FROM c_payments GROUP BY order_id) p
 USING (order_id)""")
 
 CATEGORY_REVIEW_SCORES_SQL = _q("""
@@ -480,7 +484,7 @@ SELECT 'delivery_date_id', count(*) FILTER (WHERE delivery_date_id IS NULL),
                         AND delivery_date_id NOT IN (SELECT date_id FROM s_date)) FROM s_fact""")
 
 CUSTOMER_SPEND_STREAM_SQL = _q("""
-SELECT c.customer_unique_id, count(*) AS line_count, sum(i.price) AS total_spend
+SELECT c.customer_unique_id, count(*) AS line_count, CAST(sum(CAST(i.price AS DECIMAL(18,4))) AS DOUBLE) AS total_spend
 FROM raw_order_items i JOIN c_orders o USING (order_id) JOIN c_customers c USING (customer_id)
 GROUP BY c.customer_unique_id""")
 

@@ -10,10 +10,10 @@ from cartwheel.plans.analytics import category_delivery_time_table, customer_sal
 from cartwheel.plans.reports import report_category_sales, report_state_orders
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -41,7 +41,7 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
 
 def test_windows_always_have_a_partition_key(spark, sf001):
     for job in (customer_sales_table, category_delivery_time_table):
-        plan = _plan(job(spark, sf001))
+        plan = _plan(job(spark, sf001), "simple")
         windows = [line for line in plan.splitlines() if line.lstrip(" :+-()0-9").startswith("Window [")]
         assert windows
         assert not [w for w in windows if re.search(r"\], \[\], \[", w)]
