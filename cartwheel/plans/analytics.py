@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.numeric import exact_sum, money, round2
 from cartwheel.functions.text import title_case
 from cartwheel.functions.time import elapsed_days
-from cartwheel.operators.windows import GROUP_ROWS, POSITION, dense_rank_split, rolling_means, running_totals
+from cartwheel.operators.windows import (
+    GROUP_ROWS, POSITION, dense_rank_split, exact_median, rolling_means, running_totals,
+)
 from cartwheel.plans.cleaning import CleanTables, length_medians, order_installments, sized_products
 from cartwheel.plans.warehouse import zip_centroids
 from cartwheel.schemas import ddl
@@ -119,12 +121,17 @@ def category_delivery_time(items: DataFrame, orders: DataFrame, products: DataFr
 
 
 def category_delivery_median(rows: DataFrame) -> DataFrame:
-    """Exact median, count and maximum of delivery days per category (unrounded)."""
-    return rows.groupBy("product_category_name").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.median("delivery_time_days").cast("double").alias("median_days"),
-        F.max("delivery_time_days").alias("max_days"),
-    )
+    """Exact median, count and maximum of delivery days per category (unrounded).
+
+    The median comes from counts per distinct duration and exact positions
+    (split by delivery hour), so a large category is never gathered into one
+    task.
+    """
+    cat = ["product_category_name"]
+    stats = rows.groupBy(*cat).agg(F.count(F.lit(1)).alias("line_count"),
+                                   F.max("delivery_time_days").alias("max_days"))
+    median = exact_median(rows, cat, "delivery_time_days", F.floor(F.col("delivery_time_days") * 24), "median_days")
+    return stats.join(median, cat).select("product_category_name", "line_count", "median_days", "max_days")
 
 
 def approx_category_delivery_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.analytics import category_delivery_time, customer_sales
 from cartwheel.plans.cleaning import CleanTables, StageResult
-from cartwheel.plans.warehouse import StarTables, load_star
+from cartwheel.plans.reports import category_sales, seller_delivery, state_orders
+from cartwheel.plans.warehouse import StarTables, load_star, raise_first
 from cartwheel.schemas import INDEPENDENT_TABLES
 from cartwheel.session import job_dir, run_parallel
 from cartwheel.sources.csv import read_csv_folder, write_csv_folder
@@ -102,12 +103,30 @@ def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
     return CleanRun(statuses, tables, clean)
 
 
+def write_reports(warehouse: Warehouse, out_dir: str) -> None:
+    """Run the three reports on the written warehouse and write each as a table."""
+    fact = warehouse.read("fact_order_items")
+    results = {
+        "report_category_sales": category_sales(fact, warehouse.read("dim_products")),
+        "report_seller_delivery": seller_delivery(fact, warehouse.read("dim_sellers"), warehouse.read("dim_date")),
+        "report_state_orders": state_orders(fact, warehouse.read("dim_customers")),
+    }
+    raise_first(run_parallel({n: (lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{out_dir}/{n}"))
+                              for n, df in results.items()}))
+
+
 def run_end_to_end(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Raw tables to clean tables, analytics and the loaded warehouse; one status row per stage."""
+    """Raw tables to clean tables, analytics and the loaded warehouse; one status row per stage.
+
+    When the load succeeds the three reports run on the written warehouse and
+    are written under ``<out_dir>/reports``.
+    """
     run = run_clean(spark, source_dir, out_dir)
     warehouse = Warehouse.parquet(spark, f"{out_dir}/dw")
     log = ErrorLog(spark, f"{out_dir}/etl_error_log")
     load = load_star(run.clean, warehouse, log)
+    if all(status == "ok" for _, status, _ in load.statuses):
+        write_reports(warehouse, f"{out_dir}/reports")
     return spark.createDataFrame(run.statuses + load.statuses, STAGE_STATUS_SCHEMA)
 
 

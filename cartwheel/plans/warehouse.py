@@ -160,11 +160,11 @@ def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, sta
     try:
         built = build_star(clean)
         stage_writes = run_parallel({n: (lambda n=n: built[n].write.parquet(f"{staging}/{n}")) for n in STAR_ORDER})
-        _raise_first(stage_writes)
+        raise_first(stage_writes)
         staged = {n: spark.read.parquet(f"{staging}/{n}") for n in STAR_ORDER}
         counts = run_parallel({n: staged[n].count for n in STAR_ORDER})
-        _raise_first(counts)
-        _raise_first(run_parallel({n: (lambda n=n: warehouse.write(n, staged[n])) for n in STAR_ORDER}))
+        raise_first(counts)
+        raise_first(run_parallel({n: (lambda n=n: warehouse.write(n, staged[n])) for n in STAR_ORDER}))
     except Exception as exc:  # the load is all-or-nothing from the caller's view
         table = getattr(exc, "table_name", "fact_order_items")
         msg = f"{type(exc).__name__}: {exc}"[:4000]
@@ -175,7 +175,8 @@ def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, sta
     return LoadResult([(t, "ok", counts[t]) for t in STAR_ORDER], {t: warehouse.read(t) for t in STAR_ORDER})
 
 
-def _raise_first(results: dict) -> None:
+def raise_first(results: dict) -> None:
+    """Re-raise the first exception among parallel step results, tagged with its step name."""
     for name, res in results.items():
         if isinstance(res, Exception):
             res.table_name = name

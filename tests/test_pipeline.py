@@ -72,3 +72,9 @@ def test_merge_replaces_matches_and_refuses_repeated_keys(spark, scratch_dir):
 def test_command_line_exit_status(spark, sf001, odd, scratch_dir):
     assert main(["--input", sf001, "--output", f"{scratch_dir}/ok"]) == 0
     assert main(["--input", odd, "--output", f"{scratch_dir}/odd"]) == 1
+
+
+def test_end_to_end_writes_the_reports(spark, sf001, scratch_dir):
+    run_end_to_end(spark, sf001, scratch_dir)
+    got = spark.read.parquet(f"{scratch_dir}/reports/report_state_orders")
+    assert got.columns == ["customer_state", "order_count", "customer_count"] and got.count() > 0

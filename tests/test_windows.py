@@ -121,3 +121,21 @@ def test_every_person_with_spend_ends_at_100(spark, sf001):
     last = out.groupBy("customer_unique_id").agg(F.max("percent_of_total").alias("p"),
                                                  F.max("total_customer_sales").alias("t"))
     assert last.where((F.col("t") > 0) & (F.col("p") != 100.0)).count() == 0
+
+
+def test_exact_median_equals_percentile(skewed):
+    from cartwheel.operators.windows import exact_median
+
+    split = exact_median(skewed, ["g"], "v", F.floor(F.col("v") / 3), "m")
+    plain = skewed.groupBy("g").agg(F.median("v").alias("m"))
+    assert split.exceptAll(plain.select(*split.columns)).count() == 0
+    assert split.count() == plain.count()
+
+
+def test_exact_median_of_even_and_odd_counts(spark):
+    from cartwheel.operators.windows import exact_median
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 3.0), ("a", 10.0), ("b", 2.0), ("b", None),
+                                ("b", 2.0), ("b", 7.0)], "g string, v double")
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", F.floor("v"), "m").collect()}
+    assert got == {"a": 3.0, "b": 2.0}
