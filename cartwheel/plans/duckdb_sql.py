@@ -14,6 +14,8 @@ evaluates the parts a statement uses.
 
 from __future__ import annotations
 
+from cartwheel.schemas import CONTRACTS, RAW_TABLES, STAR_ORDER, STAR_TABLES, TEXT_WIDTHS
+
 # Strict stamp text: yyyy-MM-dd HH:mm:ss with an optional fraction, real date and hour 0-23.
 _STAMP_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
 
@@ -501,3 +503,83 @@ DAILY_ORDERS_STREAM_SQL = f"""
 SELECT CAST({_ts('order_purchase_timestamp')} AS DATE) AS purchase_date, count(*) AS order_count
 FROM raw_orders WHERE {_ts('order_purchase_timestamp')} IS NOT NULL
 GROUP BY 1"""
+
+
+def _raw_null_profile_sql() -> str:
+    parts = []
+    for name, cols in RAW_TABLES.items():
+        for col, _ in cols:
+            parts.append(f"SELECT '{name}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+                         f"count(*) FILTER (WHERE {col} IS NULL) AS null_count FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _raw_duplicate_profile_sql() -> str:
+    parts = []
+    for name, cols in RAW_TABLES.items():
+        first = cols[0][0]
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, "
+            f"(SELECT count(*) FROM (SELECT {first} FROM {name} WHERE {first} IS NOT NULL "
+            f"GROUP BY {first} HAVING count(*) > 1)) AS repeated_first_values")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Staged (cleaned, not yet accepted) table of each contract, as named in CLEAN_CTES.
+_STAGED = {
+    "customers": "st_customers", "geolocation": "st_geolocation", "order_items": "st_items",
+    "order_payments": "st_payments", "order_reviews": "st_reviews", "orders": "st_orders",
+    "products": "st_products", "sellers": "st_sellers", "category_translation": "st_translation",
+}
+_RAW_TEXT = {("order_reviews", "review_creation_date"): "raw_creation",
+             ("order_reviews", "review_answer_timestamp"): "raw_answer"}
+
+
+def _validation_report_sql() -> str:
+    parts = []
+    for table in ("customers", "geolocation", "order_items", "order_payments", "order_reviews", "orders",
+                  "products", "sellers", "category_translation"):
+        staged = _STAGED[table]
+        for rule in CONTRACTS[table].rules:
+            col = rule.column
+            if rule.kind == "not_null":
+                n = f"(SELECT count(*) FROM {staged} WHERE {col} IS NULL)"
+            elif rule.kind == "min":
+                n = f"(SELECT count(*) FROM {staged} WHERE {col} < {rule.value})"
+            elif rule.kind == "max":
+                n = f"(SELECT count(*) FROM {staged} WHERE {col} > {rule.value})"
+            elif rule.kind == "allowed_values":
+                allowed = ", ".join(f"'{v}'" for v in rule.value)
+                n = f"(SELECT count(*) FROM {staged} WHERE {col} NOT IN ({allowed}))"
+            elif rule.kind == "unique":
+                n = _dup(staged, col)
+            elif (table, col) in _RAW_TEXT:
+                n = f"(SELECT count(*) FROM {staged} WHERE {_RAW_TEXT[(table, col)]} IS NOT NULL AND {col} IS NULL)"
+            else:
+                n = f"(SELECT count(*) FROM raw_order_items WHERE {col} IS NOT NULL AND {_ts(col)} IS NULL)"
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{rule.kind}' AS rule, "
+                         f"CAST({n} AS BIGINT) AS violations")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _warehouse_columns_sql() -> str:
+    star = {"dim_date": "s_date", "dim_customers": "s_customers", "dim_products": "s_products",
+            "dim_sellers": "s_sellers", "fact_order_items": "s_fact"}
+    parts = []
+    for name in STAR_ORDER:
+        spec = STAR_TABLES[name]
+        for col, _ in spec.columns:
+            if col not in TEXT_WIDTHS and col not in spec.not_null:
+                continue
+            too_long = f"count(*) FILTER (WHERE length({col}) > {TEXT_WIDTHS[col]})" if col in TEXT_WIDTHS else "0"
+            nulls = f"count(*) FILTER (WHERE {col} IS NULL)" if col in spec.not_null else "0"
+            parts.append(f"SELECT '{name}' AS table_name, '{col}' AS column_name, "
+                         f"CAST({too_long} AS BIGINT) AS too_long, CAST({nulls} AS BIGINT) AS nulls FROM {star[name]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_NULL_PROFILE_SQL = _raw_null_profile_sql()
+RAW_DUPLICATE_PROFILE_SQL = _raw_duplicate_profile_sql()
+VALIDATION_REPORT_SQL = _q(_validation_report_sql())
+CHECK_WAREHOUSE_COLUMNS_SQL = _q(_warehouse_columns_sql())

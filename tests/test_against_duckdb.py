@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import analytics, cleaning, duckdb_sql as sql, reports, warehouse
+from cartwheel.plans import analytics, checks, cleaning, duckdb_sql as sql, reports, warehouse
 from cartwheel.streaming import jobs as streams
 from compare import duckdb_rows, mismatches
 
@@ -57,6 +57,12 @@ CASES = {
     "customer_spend_stream": (streams.customer_spend_stream, sql.CUSTOMER_SPEND_STREAM_SQL),
     "category_delivery_stream": (streams.category_delivery_stream, sql.CATEGORY_DELIVERY_STREAM_SQL),
     "daily_orders_stream": (streams.daily_orders_stream, sql.DAILY_ORDERS_STREAM_SQL),
+    "check_primary_keys": (checks.check_primary_keys_table, sql.CHECK_PRIMARY_KEYS_SQL),
+    "check_foreign_keys": (checks.check_foreign_keys_table, sql.CHECK_FOREIGN_KEYS_SQL),
+    "check_warehouse_columns": (checks.check_warehouse_columns_table, sql.CHECK_WAREHOUSE_COLUMNS_SQL),
+    "validation_report": (checks.validation_report_table, sql.VALIDATION_REPORT_SQL),
+    "raw_null_profile": (checks.raw_null_profile, sql.RAW_NULL_PROFILE_SQL),
+    "raw_duplicate_profile": (checks.raw_duplicate_profile, sql.RAW_DUPLICATE_PROFILE_SQL),
 }
 
 
