@@ -432,7 +432,7 @@ FROM (SELECT customer_city AS raw_city FROM raw_customers
       UNION SELECT geolocation_city FROM raw_geolocation)
 WHERE raw_city IS NOT NULL""")
 
-LOAD_WAREHOUSE_SQL = _q("""
+_LOAD_ROWS = """
 SELECT table_name,
        CASE WHEN (SELECT ok FROM ok_load) THEN 'ok' ELSE 'failed' END AS status,
        CASE WHEN (SELECT ok FROM ok_load) THEN n ELSE 0 END AS row_count
@@ -440,7 +440,10 @@ FROM (SELECT 'dim_date' AS table_name, (SELECT count(*) FROM d_date) AS n
       UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM d_customers)
       UNION ALL SELECT 'dim_products', (SELECT count(*) FROM d_products)
       UNION ALL SELECT 'dim_sellers', (SELECT count(*) FROM d_sellers)
-      UNION ALL SELECT 'fact_order_items', (SELECT count(*) FROM d_fact))""")
+      UNION ALL SELECT 'fact_order_items', (SELECT count(*) FROM d_fact))"""
+
+LOAD_WAREHOUSE_SQL = _q(_LOAD_ROWS)
+
 
 CHECK_PRIMARY_KEYS_SQL = _q("""
 SELECT 'dim_date' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE date_id IS NULL) AS null_key_rows,
@@ -583,3 +586,64 @@ RAW_NULL_PROFILE_SQL = _raw_null_profile_sql()
 RAW_DUPLICATE_PROFILE_SQL = _raw_duplicate_profile_sql()
 VALIDATION_REPORT_SQL = _q(_validation_report_sql())
 CHECK_WAREHOUSE_COLUMNS_SQL = _q(_warehouse_columns_sql())
+
+
+# Acceptance of each cleaning stage and its row count; order lines are skipped
+# when orders or payments are rejected, the analytics when any of their inputs is.
+_STAGE_ROWS = f"""
+items_own_ok AS (
+  SELECT (SELECT count(*) FROM st_items WHERE order_id IS NULL OR product_id IS NULL OR seller_id IS NULL
+            OR shipping_limit_date IS NULL OR price IS NULL OR freight_value IS NULL OR price < 0
+            OR freight_value < 0 OR order_item_id < 1) = 0 AS ok),
+analytics_ok AS (
+  SELECT (SELECT ok FROM ok_orders) AND (SELECT ok FROM ok_items) AND (SELECT ok FROM ok_customers)
+     AND (SELECT ok FROM ok_products) AS ok),
+stages AS (
+  SELECT 'customers' AS stage_name, CASE WHEN (SELECT ok FROM ok_customers) THEN 'ok' ELSE 'failed' END AS status,
+         (SELECT count(*) FROM c_customers) AS row_count
+  UNION ALL SELECT 'geolocation', CASE WHEN (SELECT ok FROM ok_geolocation) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_geolocation)
+  UNION ALL SELECT 'order_payments', CASE WHEN (SELECT ok FROM ok_payments) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_payments)
+  UNION ALL SELECT 'order_reviews', CASE WHEN (SELECT ok FROM ok_reviews) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_reviews)
+  UNION ALL SELECT 'orders', CASE WHEN (SELECT ok FROM ok_orders) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_orders)
+  UNION ALL SELECT 'products', CASE WHEN (SELECT ok FROM ok_products) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_products)
+  UNION ALL SELECT 'sellers', CASE WHEN (SELECT ok FROM ok_sellers) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_sellers)
+  UNION ALL SELECT 'category_translation', CASE WHEN (SELECT ok FROM ok_translation) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_translation)
+  UNION ALL SELECT 'order_items',
+         CASE WHEN NOT ((SELECT ok FROM ok_orders) AND (SELECT ok FROM ok_payments)) THEN 'skipped'
+              WHEN (SELECT ok FROM items_own_ok) THEN 'ok' ELSE 'failed' END,
+         (SELECT count(*) FROM c_items)
+  UNION ALL SELECT 'customer_sales', CASE WHEN (SELECT ok FROM analytics_ok) THEN 'ok' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM analytics_ok) THEN (SELECT count(*) FROM c_items JOIN c_orders USING (order_id)
+                                                      JOIN c_customers USING (customer_id)) ELSE 0 END
+  UNION ALL SELECT 'category_delivery_time', CASE WHEN (SELECT ok FROM analytics_ok) THEN 'ok' ELSE 'skipped' END,
+         CASE WHEN (SELECT ok FROM analytics_ok) THEN (SELECT count(*) FROM delivered_lines) ELSE 0 END)
+"""
+
+CLEAN_ALL_TABLES_SQL = _q(f", {_STAGE_ROWS} SELECT stage_name, status, CAST(row_count AS BIGINT) AS row_count FROM stages")
+
+RUN_END_TO_END_SQL = _q(f""", {_STAGE_ROWS},
+load AS ({_LOAD_ROWS})
+SELECT stage_name, status, CAST(row_count AS BIGINT) AS row_count FROM stages
+UNION ALL SELECT table_name, status, CAST(row_count AS BIGINT) FROM load""")
+
+EXPORT_CLEAN_CSV_SQL = _q(f""", {_STAGE_ROWS}
+SELECT CASE WHEN stage_name IN ('customer_sales', 'category_delivery_time') THEN 'window_' ELSE 'clean_' END
+         || stage_name AS folder_name, CAST(row_count AS BIGINT) AS row_count
+FROM stages WHERE status = 'ok'""")
+
+WRITE_FACT_PARTITIONED_SQL = _q("""
+SELECT CAST(purchase_date_id // 10000 AS INTEGER) AS purchase_year,
+       CAST((purchase_date_id // 100) % 100 AS INTEGER) AS purchase_month, count(*) AS row_count
+FROM s_fact GROUP BY 1, 2""")
+
+CONFORM_STAR_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{name}', '{col}', {pos}, '{typ}', true)"
+    for name in STAR_ORDER for pos, (col, typ) in enumerate(STAR_TABLES[name].columns, start=1)
+) + ") AS t(table_name, column_name, position, data_type, nullable)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import analytics, checks, cleaning, duckdb_sql as sql, reports, warehouse
+from cartwheel.plans import analytics, checks, cleaning, duckdb_sql as sql, pipeline, reports, warehouse
 from cartwheel.streaming import jobs as streams
 from compare import duckdb_rows, mismatches
 
@@ -63,6 +63,11 @@ CASES = {
     "validation_report": (checks.validation_report_table, sql.VALIDATION_REPORT_SQL),
     "raw_null_profile": (checks.raw_null_profile, sql.RAW_NULL_PROFILE_SQL),
     "raw_duplicate_profile": (checks.raw_duplicate_profile, sql.RAW_DUPLICATE_PROFILE_SQL),
+    "conform_star_schema": (checks.conform_star_schema, sql.CONFORM_STAR_SCHEMA_SQL),
+    "clean_all_tables": (pipeline.clean_all_tables, sql.CLEAN_ALL_TABLES_SQL),
+    "run_end_to_end": (pipeline.run_end_to_end_job, sql.RUN_END_TO_END_SQL),
+    "export_clean_csv": (pipeline.export_clean_csv_job, sql.EXPORT_CLEAN_CSV_SQL),
+    "write_fact_partitioned": (pipeline.write_fact_partitioned_job, sql.WRITE_FACT_PARTITIONED_SQL),
 }
 
 
