@@ -68,10 +68,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for one job over one input folder.
 
     Reruns over the same input land in the same folder, so an overwrite
-    replaces the earlier run instead of adding to it.
+    replaces the earlier run instead of adding to it.  The folder names the
+    package version, so a stream restarted by a newer version does not resume
+    from state an older version wrote.
     """
+    from cartwheel import __version__
+
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source) if "://" not in source else source).hex[:12]
-    return f"{shared_dir(spark)}/cartwheel/{job}/{tag}"
+    return f"{shared_dir(spark)}/cartwheel-{__version__}/{job}/{tag}"
 
 
 def run_parallel(tasks: dict, workers: int = 8) -> dict:
