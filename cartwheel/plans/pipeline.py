@@ -155,20 +155,32 @@ def fact_partitions(fact: DataFrame) -> DataFrame:
     })
 
 
-def write_fact_partitioned(fact: DataFrame, path: str, files_per_month: int = 4) -> DataFrame:
+def write_fact_partitioned(fact: DataFrame, path: str, rows_per_file: int = 4_000_000) -> DataFrame:
     """Write the fact partitioned by purchase year and month; return rows per partition.
 
-    Each month is spread over ``files_per_month`` writer tasks (hash of the
-    line key), so a busy month never lands in one task, and rows are sorted by
-    product, seller and customer inside each file, which keeps Parquet min/max
-    statistics tight for those filters.  Lines without a purchase key go to the
-    null partition.
+    Each month is spread over ``ceil(rows / rows_per_file)`` writer tasks (by
+    a hash of the line key), so files stay near ``rows_per_file`` rows and a
+    busy month is written by many tasks at once.  The spread per month comes
+    from one small aggregate - a row per calendar month present, joined back
+    by broadcast since the calendar bounds it.  Rows are sorted by product,
+    seller and customer inside each file, which keeps Parquet min/max
+    statistics tight for those filters.  The writer count is fixed explicitly
+    (the sum of the spreads), so adaptive execution does not merge the slots
+    back together.  Lines without a purchase key go to the null partition.
     """
     parted = fact_partitions(fact)
-    spread = F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(files_per_month))
-    laid_out = (parted.repartition("purchase_year", "purchase_month", spread)
+    months = ["purchase_year", "purchase_month"]
+    spread = (parted.groupBy(*months).agg(F.count(F.lit(1)).alias("__rows"))
+              .select(F.col("purchase_year").alias("__year"), F.col("purchase_month").alias("__month"),
+                      F.greatest(F.lit(1), F.ceil(F.col("__rows") / rows_per_file)).alias("__files")))
+    same_month = (F.col("purchase_year").eqNullSafe(F.col("__year"))
+                  & F.col("purchase_month").eqNullSafe(F.col("__month")))
+    keyed = parted.join(F.broadcast(spread), same_month).drop("__year", "__month")
+    slot = F.pmod(F.xxhash64("order_id", "order_item_id"), F.col("__files"))
+    writers = int(spread.agg(F.sum("__files")).first()[0] or 1)
+    laid_out = (keyed.repartition(writers, *months, slot).drop("__files")
                 .sortWithinPartitions("product_id", "seller_id", "customer_id"))
-    laid_out.write.mode("overwrite").partitionBy("purchase_year", "purchase_month").parquet(path)
+    laid_out.write.mode("overwrite").partitionBy(*months).parquet(path)
     back = fact.sparkSession.read.parquet(path)
     return back.groupBy(F.col("purchase_year").cast("int").alias("purchase_year"),
                         F.col("purchase_month").cast("int").alias("purchase_month")).agg(

@@ -78,3 +78,13 @@ def test_end_to_end_writes_the_reports(spark, sf001, scratch_dir):
     run_end_to_end(spark, sf001, scratch_dir)
     got = spark.read.parquet(f"{scratch_dir}/reports/report_state_orders")
     assert got.columns == ["customer_state", "order_count", "customer_count"] and got.count() > 0
+
+
+def test_busy_months_are_written_by_several_tasks(spark, sf001, scratch_dir):
+    import glob
+
+    fact = StarTables.of(spark, sf001).table("fact_order_items")
+    parts = write_fact_partitioned(fact, f"{scratch_dir}/fact_small_files", rows_per_file=50)
+    assert parts.agg(F.sum("row_count")).first()[0] == fact.count()
+    month = glob.glob(f"{scratch_dir}/fact_small_files/purchase_year=2023/purchase_month=3/*.parquet")
+    assert len(month) >= 2
