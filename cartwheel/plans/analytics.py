@@ -36,6 +36,10 @@ CATEGORY_DELIVERY_COLUMNS = (
     ("delivery_time_days", "double"), ("rolling_avg_3d", "double"), ("rolling_avg_7d", "double"),
     ("rolling_avg_14d", "double"), ("category_mean", "double"),
 )
+# Delivery durations are split into one bucket per minute: a hot category spreads
+# over thousands of buckets, while the per-category prefix window still sees only
+# one row per minute of duration.
+MINUTES_PER_DAY = 1440
 # Rolling frames of category_delivery_time: output column -> rows in the frame.
 ROLLING_FRAMES = {"rolling_avg_3d": 3, "rolling_avg_7d": 7, "rolling_avg_14d": 14}
 
@@ -98,7 +102,7 @@ def category_delivery_time(items: DataFrame, orders: DataFrame, products: DataFr
     Rows are ordered within each category by delivery days, order and line
     number (lines without a number last, then by product); the frames count
     rows, not days.  Positions are computed split by
-    delivery hour, then the rolling frames run per chunk of consecutive rows.
+    delivery minute, then the rolling frames run per chunk of consecutive rows.
     The category mean comes from the same pass's totals.  All means are
     rounded half to even on the binary value.
     """
@@ -108,7 +112,7 @@ def category_delivery_time(items: DataFrame, orders: DataFrame, products: DataFr
         lines, cat,
         [F.col("delivery_time_days"), F.col("order_id"), F.col("order_item_id").asc_nulls_last(),
          F.col("product_id")],
-        F.floor(F.col("delivery_time_days") * 24),
+        F.floor(F.col("delivery_time_days") * MINUTES_PER_DAY),
         {"__days": F.col("delivery_time_days")},
     )
     rolled = rolling_means(positioned, cat, ROLLING_FRAMES, "delivery_time_days")
@@ -124,13 +128,14 @@ def category_delivery_median(rows: DataFrame) -> DataFrame:
     """Exact median, count and maximum of delivery days per category (unrounded).
 
     The median comes from counts per distinct duration and exact positions
-    (split by delivery hour), so a large category is never gathered into one
+    (split by delivery minute), so a large category is never gathered into one
     task.
     """
     cat = ["product_category_name"]
     stats = rows.groupBy(*cat).agg(F.count(F.lit(1)).alias("line_count"),
                                    F.max("delivery_time_days").alias("max_days"))
-    median = exact_median(rows, cat, "delivery_time_days", F.floor(F.col("delivery_time_days") * 24), "median_days")
+    minute = F.floor(F.col("delivery_time_days") * MINUTES_PER_DAY)
+    median = exact_median(rows, cat, "delivery_time_days", minute, "median_days")
     return stats.join(median, cat).select("product_category_name", "line_count", "median_days", "max_days")
 
 
