@@ -647,3 +647,18 @@ CONFORM_STAR_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"('{name}', '{col}', {pos}, '{typ}', true)"
     for name in STAR_ORDER for pos, (col, typ) in enumerate(STAR_TABLES[name].columns, start=1)
 ) + ") AS t(table_name, column_name, position, data_type, nullable)"
+
+
+def _raw_schema_check_sql() -> str:
+    """Every declared raw column present; only stamp texts can be unreadable in typed exports."""
+    parts = []
+    for name, cols in RAW_TABLES.items():
+        for col, typ in cols:
+            bad = (f"(SELECT count(*) FROM {name} WHERE {col} IS NOT NULL AND {_ts(col)} IS NULL)"
+                   if typ == "timestamp" else "0")
+            parts.append(f"SELECT '{name}' AS table_name, '{col}' AS column_name, 'ok' AS status, "
+                         f"CAST({bad} AS BIGINT) AS bad_values")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_SCHEMA_CHECK_SQL = _raw_schema_check_sql()

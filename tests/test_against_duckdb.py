@@ -62,6 +62,7 @@ CASES = {
     "check_warehouse_columns": (checks.check_warehouse_columns_table, sql.CHECK_WAREHOUSE_COLUMNS_SQL),
     "validation_report": (checks.validation_report_table, sql.VALIDATION_REPORT_SQL),
     "raw_null_profile": (checks.raw_null_profile, sql.RAW_NULL_PROFILE_SQL),
+    "raw_schema_check": (checks.raw_schema_check, sql.RAW_SCHEMA_CHECK_SQL),
     "raw_duplicate_profile": (checks.raw_duplicate_profile, sql.RAW_DUPLICATE_PROFILE_SQL),
     "conform_star_schema": (checks.conform_star_schema, sql.CONFORM_STAR_SCHEMA_SQL),
     "clean_all_tables": (pipeline.clean_all_tables, sql.CLEAN_ALL_TABLES_SQL),
