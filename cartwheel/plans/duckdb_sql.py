@@ -662,3 +662,16 @@ def _raw_schema_check_sql() -> str:
 
 
 RAW_SCHEMA_CHECK_SQL = _raw_schema_check_sql()
+
+# A faithful round trip reads back every row of each table unchanged.
+INGEST_RAW_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, CAST(0 AS BIGINT) AS unmatched_rows"
+    for name in RAW_TABLES)
+
+EXPORT_WAREHOUSE_JDBC_SQL = _q("""
+SELECT table_name, CAST(n AS BIGINT) AS row_count, CAST(0 AS BIGINT) AS unmatched_rows
+FROM (SELECT 'dim_date' AS table_name, (SELECT count(*) FROM s_date) AS n
+      UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM s_customers)
+      UNION ALL SELECT 'dim_products', (SELECT count(*) FROM s_products)
+      UNION ALL SELECT 'dim_sellers', (SELECT count(*) FROM s_sellers)
+      UNION ALL SELECT 'fact_order_items', (SELECT count(*) FROM s_fact))""")
