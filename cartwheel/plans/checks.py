@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.time import parse_timestamp
 from cartwheel.operators.quality import rule_violations
 from cartwheel.plans.cleaning import CleanTables
-from cartwheel.plans.warehouse import StarTables
+from cartwheel.plans.warehouse import StarTables, star_frames
 from cartwheel.schemas import (
     CONTRACTS,
     PRODUCT_HEADER_FIXES,
@@ -234,8 +234,7 @@ def validation_report_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    star = StarTables.of(spark, source_dir)
-    return {t: star.table(t) for t in STAR_ORDER}
+    return star_frames(spark, source_dir)
 
 
 def check_primary_keys_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,6 +251,7 @@ def check_warehouse_columns_table(spark: SparkSession, source_dir: str) -> DataF
 
 def conform_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The column names, positions, types and nullability of the written star tables."""
-    rows = star_schema_rows(_star_tables(spark, source_dir))
+    star = StarTables.of(spark, source_dir)
+    rows = star_schema_rows({t: star.table(t) for t in STAR_ORDER})
     return spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string, nullable boolean")

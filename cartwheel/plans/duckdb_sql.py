@@ -287,30 +287,30 @@ GROUP BY c.customer_state""")
 MONTHLY_CATEGORY_SALES_SQL = _q("""
 SELECT d.year, d.month, p.product_category_name, count(*) AS line_count,
        count(DISTINCT f.order_id) AS order_count, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
-FROM s_fact f JOIN s_products p USING (product_id) JOIN s_date d ON f.purchase_date_id = d.date_id
+FROM d_fact f JOIN d_products p USING (product_id) JOIN d_date d ON f.purchase_date_id = d.date_id
 GROUP BY d.year, d.month, p.product_category_name""")
 
 QUARTERLY_SALES_SQL = _q("""
 SELECT d.year, d.quarter, count(*) AS line_count, count(DISTINCT f.order_id) AS order_count,
        CAST(sum(CAST(f.price AS DECIMAL(18,4))) AS DOUBLE) AS total_price_sum, CAST(sum(CAST(f.freight_value AS DECIMAL(18,4))) AS DOUBLE) AS total_freight
-FROM s_fact f JOIN s_date d ON f.purchase_date_id = d.date_id
+FROM d_fact f JOIN d_date d ON f.purchase_date_id = d.date_id
 GROUP BY d.year, d.quarter""")
 
 WEEKDAY_SALES_SQL = _q("""
 SELECT d.day_of_week, d.is_weekend, count(*) AS line_count, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
-FROM s_fact f JOIN s_date d ON f.purchase_date_id = d.date_id
+FROM d_fact f JOIN d_date d ON f.purchase_date_id = d.date_id
 GROUP BY d.day_of_week, d.is_weekend""")
 
 SELLER_STATE_SALES_SQL = _q("""
 SELECT s.seller_state, count(DISTINCT f.seller_id) AS active_sellers, count(*) AS line_count,
        CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
-FROM s_fact f JOIN s_sellers s USING (seller_id)
+FROM d_fact f JOIN d_sellers s USING (seller_id)
 GROUP BY s.seller_state""")
 
 STATE_MONTHLY_ORDERS_SQL = _q("""
 SELECT c.customer_state, d.year, d.month, count(DISTINCT f.order_id) AS order_count,
        count(DISTINCT c.customer_unique_id) AS person_count
-FROM s_fact f JOIN s_customers c USING (customer_id) JOIN s_date d ON f.purchase_date_id = d.date_id
+FROM d_fact f JOIN d_customers c USING (customer_id) JOIN d_date d ON f.purchase_date_id = d.date_id
 GROUP BY c.customer_state, d.year, d.month""")
 
 SELLER_MONTHLY_RUNNING_SALES_SQL = _q("""
@@ -319,7 +319,7 @@ SELECT seller_id, year, month, CAST(month_sales AS DOUBLE) AS month_sales,
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_sales,
        CAST(dense_rank() OVER (PARTITION BY seller_id ORDER BY month_sales DESC) AS INTEGER) AS month_rank
 FROM (SELECT f.seller_id, d.year, d.month, sum(CAST(f.price AS DECIMAL(18,4))) AS month_sales
-      FROM s_fact f JOIN s_date d ON f.purchase_date_id = d.date_id
+      FROM d_fact f JOIN d_date d ON f.purchase_date_id = d.date_id
       GROUP BY f.seller_id, d.year, d.month)""")
 
 SELLER_CUSTOMER_DISTANCE_SQL = _q("""
@@ -328,9 +328,9 @@ SELECT f.order_id, f.order_item_id, f.seller_id, f.customer_id,
          pow(sin((radians(cg.geolocation_lat) - radians(sg.geolocation_lat)) / 2), 2)
          + cos(radians(sg.geolocation_lat)) * cos(radians(cg.geolocation_lat))
            * pow(sin((radians(cg.geolocation_lng) - radians(sg.geolocation_lng)) / 2), 2)))) AS distance_km
-FROM s_fact f
-JOIN s_sellers s USING (seller_id)
-JOIN s_customers c USING (customer_id)
+FROM d_fact f
+JOIN d_sellers s USING (seller_id)
+JOIN d_customers c USING (customer_id)
 JOIN centroids sg ON s.seller_zip_code_prefix = sg.geolocation_zip_code_prefix
 JOIN centroids cg ON c.customer_zip_code_prefix = cg.geolocation_zip_code_prefix""")
 
@@ -338,7 +338,7 @@ CUSTOMER_GEO_COVERAGE_SQL = _q("""
 SELECT customer_state, count(*) AS customers,
        count(*) FILTER (WHERE geolocation_lat IS NULL) AS without_coordinates,
        count(*) FILTER (WHERE customer_zip_code_prefix IS NULL) AS null_zip
-FROM s_customers GROUP BY customer_state""")
+FROM d_customers GROUP BY customer_state""")
 
 CUSTOMER_SALES_SQL = _q(f"""
 SELECT customer_unique_id, order_id, price, cumulative_sales, total_customer_sales,
@@ -447,46 +447,46 @@ LOAD_WAREHOUSE_SQL = _q(_LOAD_ROWS)
 
 CHECK_PRIMARY_KEYS_SQL = _q("""
 SELECT 'dim_date' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE date_id IS NULL) AS null_key_rows,
-       (SELECT count(*) FROM (SELECT date_id FROM s_date WHERE date_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-         AS repeated_keys FROM s_date
+       (SELECT count(*) FROM (SELECT date_id FROM d_date WHERE date_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+         AS repeated_keys FROM d_date
 UNION ALL
 SELECT 'dim_customers', count(*), count(*) FILTER (WHERE customer_id IS NULL),
-       (SELECT count(*) FROM (SELECT customer_id FROM s_customers WHERE customer_id IS NOT NULL
-                              GROUP BY 1 HAVING count(*) > 1)) FROM s_customers
+       (SELECT count(*) FROM (SELECT customer_id FROM d_customers WHERE customer_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) FROM d_customers
 UNION ALL
 SELECT 'dim_products', count(*), count(*) FILTER (WHERE product_id IS NULL),
-       (SELECT count(*) FROM (SELECT product_id FROM s_products WHERE product_id IS NOT NULL
-                              GROUP BY 1 HAVING count(*) > 1)) FROM s_products
+       (SELECT count(*) FROM (SELECT product_id FROM d_products WHERE product_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) FROM d_products
 UNION ALL
 SELECT 'dim_sellers', count(*), count(*) FILTER (WHERE seller_id IS NULL),
-       (SELECT count(*) FROM (SELECT seller_id FROM s_sellers WHERE seller_id IS NOT NULL
-                              GROUP BY 1 HAVING count(*) > 1)) FROM s_sellers
+       (SELECT count(*) FROM (SELECT seller_id FROM d_sellers WHERE seller_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) FROM d_sellers
 UNION ALL
 SELECT 'fact_order_items', count(*), count(*) FILTER (WHERE order_id IS NULL OR order_item_id IS NULL),
-       (SELECT count(*) FROM (SELECT order_id, order_item_id FROM s_fact
+       (SELECT count(*) FROM (SELECT order_id, order_item_id FROM d_fact
                               WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL
-                              GROUP BY 1, 2 HAVING count(*) > 1)) FROM s_fact""")
+                              GROUP BY 1, 2 HAVING count(*) > 1)) FROM d_fact""")
 
 CHECK_FOREIGN_KEYS_SQL = _q("""
 SELECT 'product_id' AS fact_column, count(*) FILTER (WHERE product_id IS NULL) AS null_rows, 0 AS sentinel_rows,
        count(*) FILTER (WHERE product_id IS NOT NULL
-                        AND product_id NOT IN (SELECT product_id FROM s_products)) AS orphan_rows FROM s_fact
+                        AND product_id NOT IN (SELECT product_id FROM d_products)) AS orphan_rows FROM d_fact
 UNION ALL
 SELECT 'seller_id', count(*) FILTER (WHERE seller_id IS NULL), 0,
-       count(*) FILTER (WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM s_sellers)) FROM s_fact
+       count(*) FILTER (WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM d_sellers)) FROM d_fact
 UNION ALL
 SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), 0,
        count(*) FILTER (WHERE customer_id IS NOT NULL
-                        AND customer_id NOT IN (SELECT customer_id FROM s_customers)) FROM s_fact
+                        AND customer_id NOT IN (SELECT customer_id FROM d_customers)) FROM d_fact
 UNION ALL
 SELECT 'purchase_date_id', count(*) FILTER (WHERE purchase_date_id IS NULL), 0,
        count(*) FILTER (WHERE purchase_date_id IS NOT NULL
-                        AND purchase_date_id NOT IN (SELECT date_id FROM s_date)) FROM s_fact
+                        AND purchase_date_id NOT IN (SELECT date_id FROM d_date)) FROM d_fact
 UNION ALL
 SELECT 'delivery_date_id', count(*) FILTER (WHERE delivery_date_id IS NULL),
        count(*) FILTER (WHERE delivery_date_id = 0),
        count(*) FILTER (WHERE delivery_date_id IS NOT NULL AND delivery_date_id <> 0
-                        AND delivery_date_id NOT IN (SELECT date_id FROM s_date)) FROM s_fact""")
+                        AND delivery_date_id NOT IN (SELECT date_id FROM d_date)) FROM d_fact""")
 
 CUSTOMER_SPEND_STREAM_SQL = _q("""
 SELECT c.customer_unique_id, count(*) AS line_count, CAST(sum(CAST(i.price AS DECIMAL(18,4))) AS DOUBLE) AS total_spend
@@ -567,8 +567,8 @@ def _validation_report_sql() -> str:
 
 
 def _warehouse_columns_sql() -> str:
-    star = {"dim_date": "s_date", "dim_customers": "s_customers", "dim_products": "s_products",
-            "dim_sellers": "s_sellers", "fact_order_items": "s_fact"}
+    star = {"dim_date": "d_date", "dim_customers": "d_customers", "dim_products": "d_products",
+            "dim_sellers": "d_sellers", "fact_order_items": "d_fact"}
     parts = []
     for name in STAR_ORDER:
         spec = STAR_TABLES[name]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import exact_mean, exact_sum, haversine_km, money
 from cartwheel.plans.cleaning import CleanTables
-from cartwheel.plans.warehouse import StarTables, zip_centroids
+from cartwheel.plans.warehouse import StarTables, star_frames, zip_centroids
 
 
 def category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -161,7 +161,8 @@ def customer_geo_coverage(customers: DataFrame) -> DataFrame:
     )
 
 
-# Jobs over one raw input folder: the warehouse is built, loaded and read back.
+# Jobs over one raw input folder.  The three warehouse reports read the loaded
+# warehouse back; the others use the star tables as built from the clean tables.
 
 def _star(spark: SparkSession, source_dir: str) -> StarTables:
     return StarTables.of(spark, source_dir)
@@ -185,51 +186,53 @@ def report_state_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_orders(s.table("fact_order_items"), s.table("dim_customers"))
 
 
+def _built(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return star_frames(spark, source_dir)
+
+
 def monthly_category_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return monthly_category_sales(s.table("fact_order_items"), s.table("dim_products"), s.table("dim_date"))
+    s = _built(spark, source_dir)
+    return monthly_category_sales(s["fact_order_items"], s["dim_products"], s["dim_date"])
 
 
 def quarterly_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return quarterly_sales(s.table("fact_order_items"), s.table("dim_date"))
+    s = _built(spark, source_dir)
+    return quarterly_sales(s["fact_order_items"], s["dim_date"])
 
 
 def weekday_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return weekday_sales(s.table("fact_order_items"), s.table("dim_date"))
+    s = _built(spark, source_dir)
+    return weekday_sales(s["fact_order_items"], s["dim_date"])
 
 
 def seller_state_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return seller_state_sales(s.table("fact_order_items"), s.table("dim_sellers"))
+    s = _built(spark, source_dir)
+    return seller_state_sales(s["fact_order_items"], s["dim_sellers"])
 
 
 def state_monthly_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return state_monthly_orders(s.table("fact_order_items"), s.table("dim_customers"), s.table("dim_date"))
+    s = _built(spark, source_dir)
+    return state_monthly_orders(s["fact_order_items"], s["dim_customers"], s["dim_date"])
 
 
 def seller_monthly_running_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return seller_monthly_running_sales(s.table("fact_order_items"), s.table("dim_date"))
+    s = _built(spark, source_dir)
+    return seller_monthly_running_sales(s["fact_order_items"], s["dim_date"])
 
 
 def seller_customer_distance_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
+    s = _built(spark, source_dir)
     clean = CleanTables.of(spark, source_dir)
     if clean.has("geolocation"):
         cent = zip_centroids(clean.get("geolocation"))
     else:
         cent = spark.createDataFrame(
             [], "geolocation_zip_code_prefix bigint, geolocation_lat double, geolocation_lng double")
-    return seller_customer_distance(s.table("fact_order_items"), s.table("dim_sellers"),
-                                    s.table("dim_customers"), cent)
+    return seller_customer_distance(s["fact_order_items"], s["dim_sellers"], s["dim_customers"], cent)
 
 
 def customer_geo_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
-    return customer_geo_coverage(s.table("dim_customers"))
+    return customer_geo_coverage(_built(spark, source_dir)["dim_customers"])
 
 
 # The three warehouse reports as Spark SQL over the star tables registered as

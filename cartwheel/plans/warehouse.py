@@ -282,6 +282,24 @@ def fact_order_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_order_items(clean.get("order_items"), clean.get("orders"))
 
 
+def star_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five star tables as built from the clean tables, without loading them.
+
+    Each is available when its own clean inputs were accepted (no rows
+    otherwise), whatever happened to the others - unlike the loaded
+    warehouse, which is all or nothing.
+    """
+    clean = CleanTables.of(spark, source_dir)
+    clean.warm()
+    return {
+        "dim_date": dim_date_table(spark, source_dir),
+        "dim_customers": dim_customers_table(spark, source_dir),
+        "dim_products": dim_products_table(spark, source_dir),
+        "dim_sellers": dim_sellers_table(spark, source_dir),
+        "fact_order_items": fact_order_items_table(spark, source_dir),
+    }
+
+
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and replace the five warehouse tables; one status row per table."""
     res = StarTables.of(spark, source_dir).load()

@@ -81,3 +81,30 @@ def test_query_matches_duckdb(spark, data_root, folder, name):
     rows = [tuple(r) for r in df.collect()]
     duck_cols, duck_rows = duckdb_rows(source, statement)
     assert mismatches(df.columns, rows, duck_cols, duck_rows) == []
+
+
+@pytest.fixture(scope="module")
+def broken_sellers_dir(spark, tmp_path_factory):
+    """Made-up raw tables where the sellers table breaks its zip rule."""
+    from rawdata import base_tables, frames
+
+    tables = base_tables()
+    tables["raw_sellers"][0] = ("s1", 999, "são paulo", "SP")
+    folder = str(tmp_path_factory.mktemp("broken-sellers"))
+    for name, df in frames(spark, tables).items():
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["load_warehouse", "report_category_sales", "monthly_category_sales",
+                                  "check_foreign_keys", "clean_all_tables", "fact_order_items", "dim_sellers"])
+def test_rejected_sellers_block_only_their_dependants(spark, broken_sellers_dir, name):
+    job, statement = CASES[name]
+    df = job(spark, broken_sellers_dir)
+    rows = [tuple(r) for r in df.collect()]
+    duck_cols, duck_rows = duckdb_rows(broken_sellers_dir, statement)
+    assert mismatches(df.columns, rows, duck_cols, duck_rows) == []
+    if name == "report_category_sales":
+        assert rows == []
+    if name == "monthly_category_sales":
+        assert rows
