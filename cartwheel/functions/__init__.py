@@ -8,10 +8,9 @@ from cartwheel.functions.time import (
     elapsed_days,
     elapsed_whole_days,
     parse_timestamp,
-    timestamp_text_ok,
 )
 
 __all__ = [
     "calendar_parts", "date_key", "elapsed_days", "elapsed_whole_days", "haversine_km",
-    "parse_timestamp", "round2", "slugify", "timestamp_text_ok", "title_case",
+    "parse_timestamp", "round2", "slugify", "title_case",
 ]

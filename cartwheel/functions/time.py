@@ -30,12 +30,6 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_SHAPE), c.try_cast("timestamp_ntz"))
 
 
-def timestamp_text_ok(col: Column | str) -> Column:
-    """True when the text is null or a valid stamp; false for junk."""
-    c = _c(col)
-    return c.isNull() | parse_timestamp(c).isNotNull()
-
-
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Signed seconds from ``start`` to ``end``, microseconds kept; null propagates."""
     # A day-time interval cast to decimal counts its seconds exactly.

@@ -17,9 +17,6 @@ from cartwheel.schemas import Contract, Rule
 # prefix so that a parse rule can count texts that did not parse.
 RAW_TEXT_PREFIX = "__raw_"
 
-VIOLATION_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
-
-
 class ContractViolation(ValueError):
     """A table broke at least one rule of its contract and is rejected whole."""
 
