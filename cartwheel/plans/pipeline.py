@@ -79,12 +79,14 @@ def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
     clean.warm()
     statuses: list[tuple[str, str, int]] = []
     tables: dict[str, DataFrame] = {}
-    for stage in CLEAN_STAGES:
-        res = clean.result(stage)
-        count = res.frame.count() if res.status == "ok" else 0
-        statuses.append((stage, res.status, count))
-        if res.status == "ok":
+    results = {stage: clean.result(stage) for stage in CLEAN_STAGES}
+    counts = run_parallel({s: r.frame.count for s, r in results.items() if r.status == "ok"})
+    for stage, res in results.items():
+        if res.status == "ok" and not isinstance(counts[stage], Exception):
+            statuses.append((stage, "ok", counts[stage]))
             tables[stage] = res.frame
+        else:
+            statuses.append((stage, "failed" if res.status == "ok" else res.status, 0))
     builders = {"customer_sales": lambda: customer_sales(tables["order_items"], tables["orders"],
                                                          tables["customers"]),
                 "category_delivery_time": lambda: category_delivery_time(tables["order_items"], tables["orders"],
@@ -92,14 +94,16 @@ def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
     blocked = [t for t in ANALYTICS_INPUTS if t not in tables]
     done = {} if blocked else run_parallel(
         {s: (lambda s=s: _publish(spark, builders[s](), clean_folder(out_dir, s))) for s in ANALYTICS_STAGES})
+    written = {s: df for s, df in done.items() if not isinstance(df, Exception)}
+    written_counts = run_parallel({s: df.count for s, df in written.items()})
     for stage in ANALYTICS_STAGES:
         if blocked:
             statuses.append((stage, "skipped", 0))
-        elif isinstance(done[stage], Exception):  # the stage fails alone
+        elif stage not in written or isinstance(written_counts.get(stage), Exception):  # the stage fails alone
             statuses.append((stage, "failed", 0))
         else:
-            tables[stage] = done[stage]
-            statuses.append((stage, "ok", done[stage].count()))
+            tables[stage] = written[stage]
+            statuses.append((stage, "ok", written_counts[stage]))
     return CleanRun(statuses, tables, clean)
 
 
