@@ -90,3 +90,37 @@ def test_haversine_is_zero_for_one_point_and_known_for_two(spark):
     got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert got[0] == 0.0
     assert got[1] == pytest.approx(111.195, abs=1e-3)
+
+
+def test_title_case_matches_python_title_on_random_texts(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = "abcdeéãçõíABCÉÃÇ  -'/.0123ªº"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(400)]
+    got = _one(spark, [(t,) for t in texts], "s string", title_case("s"))
+    assert got == [t.title() for t in texts]
+
+
+def test_title_case_matches_python_title_on_every_raw_city(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cartwheel.sources.raw import read_raw
+
+    cities = (read_raw(spark, sf001, "raw_customers").select(F.col("customer_city").alias("c"))
+              .unionByName(read_raw(spark, sf001, "raw_sellers").select(F.col("seller_city").alias("c")))
+              .unionByName(read_raw(spark, sf001, "raw_geolocation").select(F.col("geolocation_city").alias("c")))
+              .distinct().where("c is not null"))
+    pairs = cities.select("c", title_case("c").alias("t")).collect()
+    assert pairs and all(r.t == r.c.title() for r in pairs)
+
+
+def test_round2_matches_numpy_rounding(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(5)
+    values = [round(rng.uniform(-500, 500), rng.randint(1, 6)) for _ in range(2000)] + [0.125, 0.375, 2.675]
+    got = _one(spark, [(v,) for v in values], "x double", round2("x"))
+    assert got == [float(np.round(v, 2)) for v in values]
