@@ -9,6 +9,7 @@ up again, in a hash table of all pairs the vocabulary can merge.
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 import re
@@ -87,6 +88,7 @@ class ByteBpe:
         self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 2).T)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.words: dict[str, tuple[int, ...]] = {}
+        gc.set_threshold(200_000, 20)  # very many small tuples and no cycles
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text.

@@ -23,6 +23,8 @@ from cartwheel.llm.tables import read_table
 
 WINDOW_WORDS = 20
 PAIR_ROUNDS = 2
+#: Of each word's hash, as many bytes are compared.
+WORD_BYTES = 6
 NOWHERE = 1 << 40
 
 
@@ -60,7 +62,7 @@ def recompress(names: np.ndarray, of: np.ndarray, rounds: int = PAIR_ROUNDS) ->
 
 def word_units(length: int = WINDOW_WORDS) -> Units:
     """Words as units; a window's anchor is the smallest symbol decided within it."""
-    reach = max(1, length // 2)
+    reach = max(1, 3 * length // 8)
 
     def anchors(codes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         names, low, high = recompress(codes, of)
@@ -74,7 +76,7 @@ def word_units(length: int = WINDOW_WORDS) -> Units:
         bare = ranks[at] == none  # no symbol is decided inside: the window stands for itself
         return np.where(bare, np.arange(len(at)), at), np.where(bare, whole, gram_hashes(codes, reach)[at] ^ ranks[at])
 
-    return Units(length, _word_codes, anchors)
+    return Units(length, WORD_BYTES, _word_codes, anchors)
 
 
 def _cut(length: int):

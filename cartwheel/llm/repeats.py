@@ -79,13 +79,15 @@ def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
 class Units:
     """How texts are cut into units, and how windows choose their anchors.
 
-    ``codes`` turns a text into an array with one fixed-size code per unit.  ``anchors``
+    ``codes`` turns a text into an array with one code per unit, of which the first ``width``
+    bytes are compared.  ``anchors``
     gets the codes of several documents in a row with each unit's document number and
     returns, per window start, the anchor's position and its 64-bit key; windows that
     reach past a document's end may hold anything.
     """
 
     length: int
+    width: int
     codes: Callable[[str], np.ndarray]
     anchors: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -139,7 +141,7 @@ def _send_passages(units: Units):
             rows: tuple[list, ...] = ([], [], [], [], [])
             for number, text in enumerate(batch["text"]):
                 codes = units.codes(text.as_py() or "")
-                width, data = codes.itemsize, codes.tobytes()
+                width, data = units.width, codes.view(np.uint8).reshape(len(codes), -1)[:, :units.width].tobytes()
                 marks = batch["marks"][number].values
                 columns = [marks.field(c).to_pylist() for c in ("first", "windows", "key", "hot")]
                 for first, windows, key, hot in sorted(zip(*columns)):
@@ -231,7 +233,6 @@ def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     ``repeats`` is an array of ``first`` (unit position) and ``windows`` (consecutive
     window starts), null where nothing repeats.
     """
-    docs = docs.repartition("id")
     kind = docs.schema["id"].dataType.simpleString()
     anchors = docs.where("id is not null").mapInArrow(
         _find_anchors(units), f"key long, id {kind}, first long, windows int")
@@ -239,11 +240,11 @@ def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     marks = (anchors.join(counts, "key")
              .select("id", F.struct("first", "windows", "key", (F.col("times") > HOT_ANCHOR).alias("hot")).alias("mark"))
              .groupBy("id").agg(F.collect_list("mark").alias("marks")))
-    width = units.codes("").itemsize
+    docs = docs.repartition("id")  # both joins below use this one shuffle of the texts
     found = (docs.join(marks, "id", "left").select("id", "text", "marks")
              .mapInArrow(_send_passages(units), f"key long, id {kind}, first long, windows int, span binary")
              .repartition("key").sortWithinPartitions("key", "id", "first")
-             .mapInArrow(_compare_passages(units.length, width), f"id {kind}, first long, windows int")
+             .mapInArrow(_compare_passages(units.length, units.width), f"id {kind}, first long, windows int")
              .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("repeats")))
     return docs.join(found, "id", "left").select("id", "text", "repeats")
 

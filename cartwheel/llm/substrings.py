@@ -36,7 +36,7 @@ def byte_units(length: int = MIN_BYTES) -> Units:
         at = smallest_in_reach(hashes, length - trigger + 1)
         return at, hashes[at]
 
-    return Units(length, _byte_codes, anchors)
+    return Units(length, 1, _byte_codes, anchors)
 
 
 def _cut(length: int):

@@ -8,6 +8,7 @@ position, and the position of its n-th occurrence, without unpacking the rest of
 
 from __future__ import annotations
 
+import gc
 import os
 import struct
 import unicodedata
@@ -170,31 +171,35 @@ class WordEncoder:
         hidden = [b for b in range(256) if b not in shown]
         self.alphabet = {b: 256 + k for k, b in enumerate(hidden)}
         self.words: dict[str, tuple[int, ...]] = {}
+        gc.set_threshold(200_000, 20)  # very many small tuples and no cycles
+
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        return tuple([token.id for token in self.tokenizer.model.tokenize(piece)])
 
     def _letters(self, word: str) -> tuple[int, ...] | None:
+        """Ids of a word that is a single piece, else None."""
+        if word.isascii():
+            return self._piece(word.lower()) if word.isalpha() else None
         low = word.lower()
         if not low.isalpha() or "\N{GREEK CAPITAL LETTER SIGMA}" in word or not unicodedata.is_normalized("NFC", word):
             return None
-        if not low.isascii():
-            low = low.encode().decode("latin-1").translate(self.alphabet)
-        return tuple(token.id for token in self.tokenizer.model.tokenize(low))
+        return self._piece(low.encode().decode("latin-1").translate(self.alphabet))
 
     def _learn(self, words: list[str]) -> None:
-        whole = []
+        whole, known = [], self.words
+        marks = {mark: self._piece(mark) for mark in ".,"}
         for word in words:
-            ids = self._letters(word)
-            if ids is None and word[-1:] in (".", ","):
-                ids = self._letters(word[:-1])
-                ids = None if ids is None else ids + self._mark(word[-1])
+            mark = marks.get(word[-1:])
+            core = word[:-1] if mark else word
+            ids = known.get(core) if mark else None
+            if ids is None or not core.isalpha():
+                ids = self._letters(core)
             if ids is None:
                 whole.append(word)
             else:
-                self.words[word] = ids
+                known[word] = ids + mark if mark else ids
         for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.words[word] = tuple(found.ids)
-
-    def _mark(self, mark: str) -> tuple[int, ...]:
-        return tuple(token.id for token in self.tokenizer.model.tokenize(mark))
+            known[word] = tuple(found.ids)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
