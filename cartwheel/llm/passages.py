@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.llm.repeats import Units, covered, gram_hashes, mixed, smallest_in_reach, with_repeats
+from cartwheel.llm.repeats import Units, covered, gram_hashes, mixed, smallest_in_reach, unpacked, with_repeats
 from cartwheel.llm.tables import read_table
 
 WINDOW_WORDS = 20
@@ -83,9 +83,9 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
-                words = (text or "").encode().split()
-                gone = covered(repeats, length, len(words))
+            for packed, repeats in zip(batch["packed"], batch["repeats"]):
+                words = unpacked(packed.as_py()).encode().split()
+                gone = covered(repeats.as_py(), length, len(words))
                 sizes.append(len(words))
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join(w for w, out in zip(words, gone.tolist()) if not out).decode())

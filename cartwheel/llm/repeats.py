@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 #: Units of text that are handled at once when anchors are looked for.
@@ -139,8 +140,8 @@ def _send_passages(units: Units):
             batch = batch.take(pc.sort_indices(batch["id"]))
             seen: set[bytes] = set()
             rows: tuple[list, ...] = ([], [], [], [], [])
-            for number, text in enumerate(batch["text"]):
-                codes = units.codes(text.as_py() or "")
+            for number, text in enumerate(batch["packed"]):
+                codes = units.codes(unpacked(text.as_py()))
                 width, data = units.width, codes.view(np.uint8).reshape(len(codes), -1)[:, :units.width].tobytes()
                 marks = batch["marks"][number].values
                 columns = [marks.field(c).to_pylist() for c in ("first", "windows", "key", "hot")]
@@ -227,10 +228,22 @@ def repeated(pieces: list[pa.RecordBatch], length: int, width: int) -> Iterator[
              pa.array(np.diff(np.append(starts, len(hits))).astype(np.int32))], ["id", "first", "windows"])
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    press = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        packed = [press((text.as_py() or "").encode()) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(packed, pa.binary())], ["id", "packed"])
+
+
+def unpacked(packed: bytes) -> str:
+    """A text as it was before it was packed for the shuffle."""
+    return zstandard.decompress(packed).decode()
+
+
 def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
-    """``docs`` (columns ``id, text``) with ``repeats``: runs of window starts that repeat earlier text.
+    """``id, packed, repeats`` of ``docs`` (``id, text``): runs of window starts that repeat earlier text.
 
-    ``repeats`` is an array of ``first`` (unit position) and ``windows`` (consecutive
+    ``packed`` is the compressed text (see ``unpacked``).  ``repeats`` is an array of ``first`` (unit position) and ``windows`` (consecutive
     window starts), null where nothing repeats.
     """
     kind = docs.schema["id"].dataType.simpleString()
@@ -240,13 +253,14 @@ def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     marks = (anchors.join(counts, "key")
              .select("id", F.struct("first", "windows", "key", (F.col("times") > HOT_ANCHOR).alias("hot")).alias("mark"))
              .groupBy("id").agg(F.collect_list("mark").alias("marks")))
-    docs = docs.repartition("id")  # both joins below use this one shuffle of the texts
-    found = (docs.join(marks, "id", "left").select("id", "text", "marks")
+    # both joins below use this one shuffle of the texts
+    docs = docs.mapInArrow(_pack_texts, f"id {kind}, packed binary").repartition("id")
+    found = (docs.join(marks, "id", "left").select("id", "packed", "marks")
              .mapInArrow(_send_passages(units), f"key long, id {kind}, first long, windows int, span binary")
              .repartition("key").sortWithinPartitions("key", "id", "first")
              .mapInArrow(_compare_passages(units.length, units.width), f"id {kind}, first long, windows int")
              .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("repeats")))
-    return docs.join(found, "id", "left").select("id", "text", "repeats")
+    return docs.join(found, "id", "left").select("id", "packed", "repeats")
 
 
 def covered(repeats: list[dict] | None, length: int, size: int) -> np.ndarray:

@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.llm.repeats import Units, covered, gram_hashes, mixed, smallest_in_reach, with_repeats
+from cartwheel.llm.repeats import Units, covered, gram_hashes, mixed, smallest_in_reach, unpacked, with_repeats
 from cartwheel.llm.tables import read_table
 
 MIN_BYTES = 100
-TRIGGER_BYTES = 24
+TRIGGER_BYTES = 20
 
 
 def _byte_codes(text: str) -> np.ndarray:
@@ -43,9 +43,9 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [])
-            for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
-                codes = _byte_codes(text or "")
-                gone = covered(repeats, length, len(codes))
+            for packed, repeats in zip(batch["packed"], batch["repeats"]):
+                codes = _byte_codes(unpacked(packed.as_py()))
+                gone = covered(repeats.as_py(), length, len(codes))
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 for column, value in zip(out, (len(codes), int(gone.sum()), spans, codes[~gone].tobytes())):
                     column.append(value)

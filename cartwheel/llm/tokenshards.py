@@ -50,7 +50,7 @@ class TokenShard:
         self.blocks = -(-self.size // (8 * BLOCK_BYTES))
         directory = np.frombuffer(content, "<u8", 2 * self.levels * self.blocks, at).reshape(2, self.levels, self.blocks)
         self.offsets, self.ones = directory  # where each block starts; ones of its plane before it
-        self.data, self.start = content, at + directory.nbytes
+        self.data = memoryview(content)[at + directory.nbytes:]
         self.totals = [int(self.ones[k, -1]) + int(self._block(k, self.blocks - 1).sum()) if self.blocks else 0
                        for k in range(self.levels)]
 
@@ -80,7 +80,7 @@ class TokenShard:
 
     @lru_cache(maxsize=256)
     def _block(self, level: int, block: int) -> np.ndarray:
-        raw = zstandard.ZstdDecompressor().decompressobj().decompress(self.data[self.start + int(self.offsets[level, block]):])
+        raw = zstandard.ZstdDecompressor().decompressobj().decompress(self.data[int(self.offsets[level, block]):])
         return np.unpackbits(np.frombuffer(raw, np.uint8), bitorder="little", count=min(
             8 * BLOCK_BYTES, self.size - 8 * BLOCK_BYTES * block))
 
@@ -141,15 +141,15 @@ class TokenShard:
 
     def tokens(self) -> np.ndarray:
         """All ids in order."""
-        position, values = np.arange(self.size), np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint32)
         unpack = zstandard.ZstdDecompressor().decompressobj
-        for level in range(self.levels):
-            plane = np.frombuffer(b"".join(unpack().decompress(self.data[self.start + int(at):]) for at in self.offsets[level]), np.uint8)
-            bits = np.unpackbits(plane, bitorder="little", count=self.size)
-            ones = np.cumsum(bits, dtype=np.int64)
-            bit = bits[position]
-            values = values << np.uint32(1) | bit
-            position = np.where(bit, self.size - self.totals[level] + ones[position] - 1, position - ones[position])
+        for level in reversed(range(self.levels)):  # undo the sorting of one plane after the other
+            plane = np.frombuffer(b"".join(unpack().decompress(self.data[int(at):]) for at in self.offsets[level]), np.uint8)
+            bits = np.unpackbits(plane, bitorder="little", count=self.size).view(bool)
+            order = np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+            values[self.size - self.totals[level]:] |= np.uint32(1 << self.levels - 1 - level)
+            below, values = values, np.empty_like(values)
+            values[order] = below
         return values
 
 
@@ -201,13 +201,14 @@ class WordEncoder:
         for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             known[word] = tuple(found.ids)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text."""
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        """Token ids of each text, followed by ``end_id``."""
         if len(self.words) > CACHED_WORDS:
             self.words = {}
         cut = [text.split(" ") for text in texts]
         self._learn(list(set(chain.from_iterable(cut)).difference(self.words)))
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in cut]
+        find = self.words.__getitem__
+        return [np.array([*chain.from_iterable(map(find, words)), end_id], np.uint32) for words in cut]
 
 
 @lru_cache(maxsize=2)
@@ -234,7 +235,7 @@ def _encode_shards(path: str, end_id: int, shard_tokens: int):
         for batch in batches:
             for begin in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)
-                own = [np.array([*ids, end_id], np.uint32) for ids in encode([t or "" for t in part["text"].to_pylist()])]
+                own = encode([text or "" for text in part["text"].to_pylist()], end_id)
                 counts = pa.array([len(x) for x in own], pa.int64())
                 ids.extend(own)
                 documents.append(pa.RecordBatch.from_arrays([part["id"], counts], ["id", "tokens"]))
