@@ -1,7 +1,7 @@
 """Command line: ``python -m cartwheel --input RAW_DIR --output OUT_DIR``.
 
 Runs the whole job - clean and check the nine raw tables, build the analytics,
-load the warehouse - then prints the three reports from the written warehouse.
+load the warehouse - then writes the three reports and names their folders.
 Exits with status 1 when any stage failed or was skipped.
 """
 
@@ -31,9 +31,15 @@ def main(argv: list[str] | None = None) -> int:
     if failed == 0:
         dw = Warehouse.parquet(spark, f"{args.output.rstrip('/')}/dw")
         fact = dw.read("fact_order_items")
-        category_sales(fact, dw.read("dim_products")).show(100, truncate=False)
-        seller_delivery(fact, dw.read("dim_sellers"), dw.read("dim_date")).show(100, truncate=False)
-        state_orders(fact, dw.read("dim_customers")).show(100, truncate=False)
+        reports = {
+            "category_sales": category_sales(fact, dw.read("dim_products")),
+            "seller_delivery": seller_delivery(fact, dw.read("dim_sellers"), dw.read("dim_date")),
+            "state_orders": state_orders(fact, dw.read("dim_customers")),
+        }
+        for name, report in reports.items():
+            folder = f"{args.output.rstrip('/')}/reports/{name}"
+            report.write.mode("overwrite").parquet(folder)
+            print(f"{name}: {folder}")
     return 1 if failed else 0
 
 

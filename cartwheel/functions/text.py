@@ -25,7 +25,7 @@ def title_case(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 0)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, F.lit(2), F.length(r)))))
     return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
 
 

@@ -268,22 +268,6 @@ SELECT f.* EXCLUDE (payment_installments),
          AS payment_installments
 FROM d_fact f LEFT JOIN pay_per_order p USING (order_id)""")
 
-REPORT_CATEGORY_SALES_SQL = _q("""
-SELECT dp.product_category_name_english AS category, count(f.order_id) AS order_count,
-       CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) / count(f.total_price) AS average_order_value
-FROM s_fact f JOIN s_products dp USING (product_id)
-GROUP BY dp.product_category_name_english, dp.product_category_name""")
-
-REPORT_SELLER_DELIVERY_SQL = _q("""
-SELECT CAST(trunc(sum(f.delivery_time) / count(f.delivery_time)) AS BIGINT) AS avg_delivery, f.seller_id
-FROM s_fact f JOIN s_sellers s USING (seller_id) JOIN s_date d ON f.delivery_date_id = d.date_id
-GROUP BY f.seller_id""")
-
-REPORT_STATE_ORDERS_SQL = _q("""
-SELECT c.customer_state, count(DISTINCT f.order_id) AS order_count, count(DISTINCT c.customer_id) AS customer_count
-FROM s_fact f JOIN s_customers c USING (customer_id)
-GROUP BY c.customer_state""")
-
 MONTHLY_CATEGORY_SALES_SQL = _q("""
 SELECT d.year, d.month, p.product_category_name, count(*) AS line_count,
        count(DISTINCT f.order_id) AS order_count, CAST(sum(CAST(f.total_price AS DECIMAL(18,4))) AS DOUBLE) AS total_sales

@@ -16,6 +16,8 @@ the fact partitioned by purchase month and merge new fact lines by key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,37 +201,41 @@ def merge_by_key(existing: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     """Rows of ``existing`` without a batch row of the same key, plus every batch row.
 
     Refuses (raises :class:`MergeConflict`) when a key repeats inside the batch.
-    The anti join and the union are one shuffle on the key; merging the same
-    batch again gives the same rows.
+    The anti join and the union are one shuffle on the key.  Null key values match
+    each other, so merging the same batch again gives the same rows.
     """
     dup = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise MergeConflict(f"batch repeats a key of {keys}")
-    kept = existing.join(batch.select(*keys), keys, "left_anti")
+    new = batch.select(*[F.col(key).alias(f"__new_{key}") for key in keys])
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"__new_{key}")) for key in keys])
+    kept = existing.join(new, same, "left_anti")
     return kept.unionByName(batch.select(*existing.columns))
 
 
 class VersionedTable:
-    """A Parquet table replaced by writing a new version and moving a pointer.
+    """A Parquet table replaced by writing a new version and then marking it as committed.
 
     Readers always see a complete version: a merge writes ``v<n+1>`` next to
-    the current one and only then records ``n+1`` as current, so a failed or
-    refused merge leaves the table as it was.
+    the current one and only then adds the file ``_versions/<n+1>``.  No mark is
+    ever removed, so a failed or refused merge leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
+    def _committed(self):
+        """The file system and the folder that holds one empty file per committed version."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions")
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
 
     def version(self) -> int | None:
-        try:
-            row = self.spark.read.text(self._pointer()).first()
-        except Exception:  # no pointer yet: the table was never written
+        """The newest committed version; None if the table was never written."""
+        files, folder = self._committed()
+        if not files.exists(folder):
             return None
-        return int(row[0]) if row else None
+        return max((int(status.getPath().getName()) for status in files.listStatus(folder)), default=None)
 
     def read(self) -> DataFrame:
         v = self.version()
@@ -240,8 +246,9 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         nxt = (self.version() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{nxt}")
-        self.spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._pointer())
+        files, folder = self._committed()
+        files.mkdirs(folder)
+        files.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, str(nxt)), False).close()
         return nxt
 
     def merge(self, batch: DataFrame, keys: list[str]) -> int:

@@ -167,7 +167,7 @@ def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, sta
         raise_first(run_parallel({n: (lambda n=n: warehouse.write(n, staged[n])) for n in STAR_ORDER}))
     except Exception as exc:  # the load is all-or-nothing from the caller's view
         table = getattr(exc, "table_name", "fact_order_items")
-        msg = f"{type(exc).__name__}: {exc}"[:4000]
+        msg = f"{type(exc).__name__}: {exc}"
         error_log.append(table, msg)
         return LoadResult([(t, "failed", 0) for t in STAR_ORDER], {}, msg)
     finally:

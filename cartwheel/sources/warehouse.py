@@ -85,11 +85,6 @@ class Warehouse:
             df = df.toDF(*[c.lower() for c in df.columns])
         return conform_star(df, name) if name in STAR_TABLES else df
 
-    def register_views(self, names) -> None:
-        """Expose tables as temporary views so reports can be written in SQL."""
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-
 
 class ErrorLog:
     """Append-only log of failed loads, created on first append."""

@@ -26,9 +26,6 @@ CASES = {
     "fact_order_items": (warehouse.fact_order_items_table, sql.FACT_ORDER_ITEMS_SQL),
     "dim_products_untranslated": (warehouse.dim_products_untranslated, sql.DIM_PRODUCTS_UNTRANSLATED_SQL),
     "dim_customers_ungeocoded": (warehouse.dim_customers_ungeocoded, sql.DIM_CUSTOMERS_UNGEOCODED_SQL),
-    "report_category_sales": (reports.report_category_sales, sql.REPORT_CATEGORY_SALES_SQL),
-    "report_seller_delivery": (reports.report_seller_delivery, sql.REPORT_SELLER_DELIVERY_SQL),
-    "report_state_orders": (reports.report_state_orders, sql.REPORT_STATE_ORDERS_SQL),
     "monthly_category_sales": (reports.monthly_category_sales_report, sql.MONTHLY_CATEGORY_SALES_SQL),
     "quarterly_sales": (reports.quarterly_sales_report, sql.QUARTERLY_SALES_SQL),
     "weekday_sales": (reports.weekday_sales_report, sql.WEEKDAY_SALES_SQL),

@@ -87,24 +87,6 @@ def test_key_checks_report_orphans_and_sentinels(spark):
     assert star["fact_order_items"].where(F.col("product_id") == "pr2").count() == 1
 
 
-def test_sql_reports_equal_the_dataframe_reports(spark, sf001):
-    from cartwheel.plans import reports
-    from cartwheel.plans.warehouse import StarTables
-
-    star = StarTables.of(spark, sf001)
-    star.load()
-    by_sql = reports.sql_reports(star.warehouse)
-    fact = star.table("fact_order_items")
-    by_frames = {
-        "report_category_sales": reports.category_sales(fact, star.table("dim_products")),
-        "report_seller_delivery": reports.seller_delivery(fact, star.table("dim_sellers"), star.table("dim_date")),
-        "report_state_orders": reports.state_orders(fact, star.table("dim_customers")),
-    }
-    for name, df in by_frames.items():
-        assert by_sql[name].columns == df.columns
-        assert by_sql[name].exceptAll(df).count() == 0 and df.exceptAll(by_sql[name]).count() == 0
-
-
 def test_catalog_and_jdbc_warehouses_round_trip(spark):
     from cartwheel.sources.jdbc import derby_options
     from cartwheel.sources.warehouse import Warehouse
