@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.llm.tables import read_table
+from cartwheel.llm.tables import read_table, stored
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -69,8 +69,9 @@ def common_lines(texts: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = M
     """
     kind = texts.schema["id"].dataType.simpleString()
     lines = texts.where("id is not null").mapInArrow(_explode(min_chars), f"line binary, id {kind}")
-    often = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("home"))
-             .where(F.col("documents") >= min_docs).select("line", "home"))
+    # read from files, the counts are a plain join side: adaptive execution can split the rows of a very common line
+    often = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("home"))
+                   .where(F.col("documents") >= min_docs).select("line", "home"), "lines")
     return lines.join(often, "line").where("id < home").groupBy("id").agg(F.collect_set("line").alias("common"))
 
 

@@ -24,6 +24,8 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+from cartwheel.llm.tables import stored
+
 #: Units of text that are handled at once when anchors are looked for.
 CHUNK_UNITS = 1 << 18
 #: Bytes of passages that are sorted at once.
@@ -249,7 +251,8 @@ def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     anchors = docs.where("id is not null").mapInArrow(
         _find_anchors(units), f"key long, id {kind}, first long, windows int")
-    counts = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # read from files, the counts are a plain join side: adaptive execution can split the rows of a very common anchor
+    counts = stored(anchors.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "anchors")
     marks = (anchors.join(counts, "key")
              .select("id", F.struct("first", "windows", "key", (F.col("times") > HOT_ANCHOR).alias("hot")).alias("mark"))
              .groupBy("id").agg(F.collect_list("mark").alias("marks")))
