@@ -8,14 +8,14 @@ position, and the position of its n-th occurrence, without unpacking the rest of
 
 from __future__ import annotations
 
-import gc
 import os
 import struct
 import unicodedata
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ MAGIC = b"WVM1"
 #: magic, writing task, number within the task, tokens, bit planes, bytes of the document table
 HEADER = "<4sIIQII"
 TEXTS_AT_ONCE = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 class TokenShard:
@@ -146,10 +146,10 @@ class TokenShard:
         for level in reversed(range(self.levels)):  # undo the sorting of one plane after the other
             plane = np.frombuffer(b"".join(unpack().decompress(self.data[int(at):]) for at in self.offsets[level]), np.uint8)
             bits = np.unpackbits(plane, bitorder="little", count=self.size).view(bool)
-            order = np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
-            values[self.size - self.totals[level]:] |= np.uint32(1 << self.levels - 1 - level)
+            zeros = self.size - self.totals[level]
             below, values = values, np.empty_like(values)
-            values[order] = below
+            values[bits] = below[zeros:] | np.uint32(1 << self.levels - 1 - level)
+            values[~bits] = below[:zeros]
         return values
 
 
@@ -170,8 +170,12 @@ class WordEncoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.alphabet = {b: 256 + k for k, b in enumerate(hidden)}
-        self.words: dict[str, tuple[int, ...]] = {}
-        gc.set_threshold(200_000, 20)  # very many small tuples and no cycles
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: defaultdict[str | None, int] = defaultdict(count().__next__)  # a new word gets the next number
+        self.pool = np.empty(0, np.uint32)  # ids of all known words, one after the other
+        self.ends = np.zeros(1, np.int64)  # where the ids of word n end, at n + 1
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         return tuple([token.id for token in self.tokenizer.model.tokenize(piece)])
@@ -185,30 +189,40 @@ class WordEncoder:
             return None
         return self._piece(low.encode().decode("latin-1").translate(self.alphabet))
 
-    def _learn(self, words: list[str]) -> None:
-        whole, known = [], self.words
+    def _learn(self, words: list[str | None], end_id: int) -> None:
+        """Add the ids of ``words``, which have the next numbers; None stands for a text's end."""
+        found: list[tuple[int, ...] | list[int] | None] = []
         marks = {mark: self._piece(mark) for mark in ".,"}
+        whole = []
         for word in words:
+            if word is None:
+                found.append((end_id,))
+                continue
             mark = marks.get(word[-1:])
-            core = word[:-1] if mark else word
-            ids = known.get(core) if mark else None
-            if ids is None or not core.isalpha():
-                ids = self._letters(core)
+            ids = self._letters(word[:-1] if mark else word)
             if ids is None:
-                whole.append(word)
-            else:
-                known[word] = ids + mark if mark else ids
-        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            known[word] = tuple(found.ids)
+                whole.append(len(found))
+            found.append(ids + mark if ids and mark else ids)
+        encoded = self.tokenizer.encode_batch_fast([words[k] for k in whole], add_special_tokens=False)
+        for k, result in zip(whole, encoded):
+            found[k] = result.ids
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """Token ids of each text, followed by ``end_id``."""
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        cut = [text.split(" ") for text in texts]
-        self._learn(list(set(chain.from_iterable(cut)).difference(self.words)))
-        find = self.words.__getitem__
-        return [np.array([*chain.from_iterable(map(find, words)), end_id], np.uint32) for words in cut]
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
+        cut = [[*text.split(" "), None] for text in texts]
+        known = len(self.numbers)
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        if len(self.numbers) > known:
+            self._learn([*islice(reversed(self.numbers), len(self.numbers) - known)][::-1], end_id)
+        begins = self.ends[words]
+        sizes = self.ends[words + 1] - begins
+        after = np.cumsum(sizes)
+        ids = self.pool[np.repeat(begins - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
+        return np.split(ids, after[np.cumsum([len(own) for own in cut]) - 1][:-1]) if cut else []
 
 
 @lru_cache(maxsize=2)
