@@ -238,6 +238,15 @@ class CleanTables:
         raw = self.raw(RAW_OF[table], with_order=(table == "order_reviews"))
         return PREPARE[table](raw)
 
+    def checked(self, table: str) -> DataFrame:
+        """The table's own columns after its contract is checked, before any lookup is joined.
+
+        Raises :class:`ContractViolation` when a rule is broken.
+        """
+        staged = self.staged(table)
+        check_table(staged, CONTRACTS[table])
+        return drop_raw_text(staged)
+
     def result(self, table: str) -> StageResult:
         if table not in self._results:
             self._results[table] = self._build(table)
@@ -249,9 +258,7 @@ class CleanTables:
             if blocked:
                 return StageResult(table, "skipped", reason=f"needs {', '.join(blocked)}")
         try:
-            staged = self.staged(table)
-            check_table(staged, CONTRACTS[table])
-            valid = drop_raw_text(staged)
+            valid = self.checked(table)
             if table == "order_items":
                 valid = enrich_order_items(valid, self.get("orders"), self.get("order_payments"))
             else:

@@ -187,7 +187,7 @@ def write_fact_partitioned(fact: DataFrame, path: str, rows_per_file: int = 4_00
     laid_out = (keyed.repartition(writers, *months, slot).drop("__files")
                 .sortWithinPartitions("product_id", "seller_id", "customer_id"))
     laid_out.write.mode("overwrite").partitionBy(*months).parquet(path)
-    back = fact.sparkSession.read.parquet(path)
+    back = fact.sparkSession.read.schema(parted.schema).parquet(path)  # an empty fact leaves no file to infer it from
     return back.groupBy(F.col("purchase_year").cast("int").alias("purchase_year"),
                         F.col("purchase_month").cast("int").alias("purchase_month")).agg(
         F.count(F.lit(1)).alias("row_count"))

@@ -101,6 +101,12 @@ def run_parallel(tasks: dict, workers: int = 8) -> dict:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; storage errors are raised, not taken for "no"."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging data), through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

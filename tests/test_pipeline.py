@@ -88,3 +88,11 @@ def test_busy_months_are_written_by_several_tasks(spark, sf001, scratch_dir):
     assert parts.agg(F.sum("row_count")).first()[0] == fact.count()
     month = glob.glob(f"{scratch_dir}/fact_small_files/purchase_year=2023/purchase_month=3/*.parquet")
     assert len(month) >= 2
+
+
+def test_an_empty_fact_is_written_without_partitions(spark, scratch_dir):
+    from cartwheel.plans.cleaning import empty_frame
+    from cartwheel.schemas import STAR_TABLES
+
+    fact = empty_frame(spark, STAR_TABLES["fact_order_items"].columns)
+    assert write_fact_partitioned(fact, f"{scratch_dir}/empty_fact").count() == 0
