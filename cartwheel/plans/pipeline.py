@@ -29,6 +29,7 @@ from cartwheel.plans.warehouse import StarTables, load_star, raise_first
 from cartwheel.schemas import INDEPENDENT_TABLES
 from cartwheel.session import job_dir, run_parallel
 from cartwheel.sources.csv import read_csv_folder, write_csv_folder
+from cartwheel.sources.marks import add_mark, marks
 from cartwheel.sources.warehouse import ErrorLog, Warehouse
 
 CLEAN_STAGES = (*INDEPENDENT_TABLES, "order_items")
@@ -225,17 +226,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self):
-        """The file system and the folder that holds one empty file per committed version."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions")
-        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
-
     def version(self) -> int | None:
         """The newest committed version; None if the table was never written."""
-        files, folder = self._committed()
-        if not files.exists(folder):
-            return None
-        return max((int(status.getPath().getName()) for status in files.listStatus(folder)), default=None)
+        return max(map(int, marks(self.spark, f"{self.root}/_versions")), default=None)
 
     def read(self) -> DataFrame:
         v = self.version()
@@ -246,9 +239,7 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         nxt = (self.version() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{nxt}")
-        files, folder = self._committed()
-        files.mkdirs(folder)
-        files.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, str(nxt)), False).close()
+        add_mark(self.spark, f"{self.root}/_versions", str(nxt))
         return nxt
 
     def merge(self, batch: DataFrame, keys: list[str]) -> int:

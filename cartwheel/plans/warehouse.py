@@ -9,7 +9,6 @@ to the error log.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +143,10 @@ def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, sta
               ) -> LoadResult:
     """Build, stage and check all five star tables, then replace them in ``warehouse``.
 
-    Each table is computed once, into a staging folder of this run under the
-    shared checkpoint folder; row counts are taken from the staged files; only
-    when all five are staged are the warehouse tables replaced, from the staged
-    copies.  The staging folder is removed afterwards.
+    Each table is computed once, into a staging folder of this run; row counts are
+    taken from the staged files; only when all five are staged are the warehouse
+    tables replaced.  A Parquet warehouse then switches to the staged files in one
+    step; for other kinds they are copied and the staging folder is removed.
     """
     spark = clean.spark
     clean.warm(*REQUIRED_INPUTS, "geolocation", "category_translation")
@@ -156,7 +155,8 @@ def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, sta
         msg = f"required clean input {missing[0]} is unavailable: {clean.result(missing[0]).reason}"
         error_log.append(missing[0], msg)
         return LoadResult([(t, "failed", 0) for t in STAR_ORDER], {}, msg)
-    staging = f"{staging_root or shared_dir(spark)}/cartwheel/_staging/{uuid.uuid4().hex}"
+    staging = warehouse.new_load(staging_root or shared_dir(spark))
+    published = False
     try:
         built = build_star(clean)
         stage_writes = run_parallel({n: (lambda n=n: built[n].write.parquet(f"{staging}/{n}")) for n in STAR_ORDER})
@@ -164,14 +164,16 @@ def load_star(clean: CleanTables, warehouse: Warehouse, error_log: ErrorLog, sta
         staged = {n: spark.read.parquet(f"{staging}/{n}") for n in STAR_ORDER}
         counts = run_parallel({n: staged[n].count for n in STAR_ORDER})
         raise_first(counts)
-        raise_first(run_parallel({n: (lambda n=n: warehouse.write(n, staged[n])) for n in STAR_ORDER}))
+        warehouse.publish(staging, STAR_ORDER)
+        published = warehouse.kind == "parquet"
     except Exception as exc:  # the load is all-or-nothing from the caller's view
         table = getattr(exc, "table_name", "fact_order_items")
         msg = f"{type(exc).__name__}: {exc}"
         error_log.append(table, msg)
         return LoadResult([(t, "failed", 0) for t in STAR_ORDER], {}, msg)
     finally:
-        remove_own_folder(spark, staging)
+        if not published:
+            remove_own_folder(spark, staging)
     return LoadResult([(t, "ok", counts[t]) for t in STAR_ORDER], {t: warehouse.read(t) for t in STAR_ORDER})
 
 

@@ -8,12 +8,14 @@ not change.  :class:`ErrorLog` is the append-only record of failed loads.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import STAR_TABLES
+from cartwheel.sources.marks import add_mark, marks
 
 ERROR_LOG_SCHEMA = "error_id string, table_name string, error_message string, error_time timestamp"
 
@@ -50,16 +52,39 @@ class Warehouse:
         return f"{self.schema}.{name}" if self.schema else name
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """Where a Parquet warehouse holds table ``name`` since its last load."""
+        loads = marks(self.spark, f"{self.location}/_loads")
+        if not loads:
+            raise FileNotFoundError(f"{self.location} has not been loaded")
+        newest = max(loads, key=lambda mark: int(mark.split("-")[0]))
+        return f"{self.location}/load-{newest}/{name}"
+
+    def new_load(self, shared: str) -> str:
+        """A fresh folder to stage the tables of a load in, for ``publish``."""
+        run = uuid.uuid4().hex
+        if self.kind != "parquet":
+            return f"{shared}/cartwheel/_staging/{run}"
+        loads = marks(self.spark, f"{self.location}/_loads")
+        return f"{self.location}/load-{1 + max((int(mark.split('-')[0]) for mark in loads), default=0)}-{run}"
+
+    def publish(self, folder: str, names: tuple[str, ...]) -> None:
+        """Replace the tables ``names`` with those staged in ``folder``.
+
+        A Parquet warehouse switches to the folder in one step, so readers see all of
+        its tables or all of the old ones; earlier loads stay where they are.  Catalog
+        and JDBC tables are replaced one after the other.
+        """
+        if self.kind == "parquet":
+            add_mark(self.spark, f"{self.location}/_loads", folder.rsplit("/load-", 1)[1])
+            return
+        for name in names:
+            self.write(name, self.spark.read.parquet(f"{folder}/{name}"))
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace table ``name`` with ``df``."""
+        """Replace the catalog or JDBC table ``name`` with ``df``."""
         if self.kind == "parquet":
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
-        elif self.kind == "catalog":
+            raise ValueError("the tables of a Parquet warehouse are replaced together: see new_load and publish")
+        if self.kind == "catalog":
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.location}")
             writer = df.write.mode("overwrite").format("parquet")
             if partition_by:

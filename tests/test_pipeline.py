@@ -11,6 +11,7 @@ from cartwheel.plans.pipeline import (
 )
 from cartwheel.plans.warehouse import StarTables
 from cartwheel.sources.csv import read_csv_folder, write_csv_folder
+from cartwheel.sources.warehouse import Warehouse
 
 
 def _status(df):
@@ -21,7 +22,7 @@ def test_odd_tables_reject_only_the_lookup(spark, odd, scratch_dir):
     got = _status(run_end_to_end(spark, odd, scratch_dir))
     assert got["category_translation"] == ("failed", 0)
     assert all(s == "ok" for k, (s, _) in got.items() if k != "category_translation")
-    products = spark.read.parquet(f"{scratch_dir}/dw/dim_products")
+    products = Warehouse.parquet(spark, f"{scratch_dir}/dw").read("dim_products")
     assert {r[0] for r in products.select("product_category_name_english").distinct().collect()} == {"Unknown"}
 
 

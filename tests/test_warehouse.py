@@ -87,6 +87,25 @@ def test_key_checks_report_orphans_and_sentinels(spark):
     assert star["fact_order_items"].where(F.col("product_id") == "pr2").count() == 1
 
 
+def test_a_failed_load_leaves_all_old_tables(spark, scratch_dir, monkeypatch):
+    from cartwheel.plans import warehouse
+    from cartwheel.schemas import STAR_ORDER
+    from cartwheel.sources.warehouse import ErrorLog, Warehouse
+
+    target, log = Warehouse.parquet(spark, f"{scratch_dir}/dw"), ErrorLog(spark, f"{scratch_dir}/errors")
+    tables = base_tables()
+    assert not warehouse.load_star(clean_tables(spark, tables), target, log).error
+    old = {name: sorted(map(str, target.read(name).collect())) for name in STAR_ORDER}
+    tables["raw_sellers"] = tables["raw_sellers"][:1]
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "publish", lambda *_: (_ for _ in ()).throw(OSError("storage is away")))
+        failed = warehouse.load_star(clean_tables(spark, tables), target, log)
+    assert {status for _, status, _ in failed.statuses} == {"failed"}
+    assert {name: sorted(map(str, target.read(name).collect())) for name in STAR_ORDER} == old
+    assert not warehouse.load_star(clean_tables(spark, tables), target, log).error
+    assert target.read("dim_sellers").count() == 1
+
+
 def test_catalog_and_jdbc_warehouses_round_trip(spark):
     from cartwheel.sources.jdbc import derby_options
     from cartwheel.sources.warehouse import Warehouse
