@@ -3,13 +3,15 @@
 Every benchmark item is cut into windows of consecutive words.  A document that contains a
 window contains all of its shingles, so it is enough to join on one of them: the one that is
 rarest in the corpus.  The place of that shingle within the window fixes where the window must
-begin and end in the document, and only those places are compared word by word.  Everything is
-DataFrame functions; no Python runs on the executors.
+begin and end in the document, and only those places are compared word by word, where the
+document is read: texts are never shuffled.  Everything is DataFrame functions; no Python runs
+on the executors.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -20,7 +22,9 @@ SHINGLE_WORDS = 5
 #: ASCII characters other than letters and digits separate words; all others belong to them.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Shingles of the benchmark up to which they are sent to every executor (16 bytes each).
-BROADCAST_ROWS = 1_000_000
+BROADCAST_SHINGLES = 1_000_000
+#: Benchmark windows sent to every executor at once (some 300 bytes each); more take several passes over the documents.
+WINDOWS_AT_ONCE = 200_000
 
 
 def words(text: Column) -> Column:
@@ -31,22 +35,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(low, SEPARATORS), "")
 
 
-def _hashes(tokens: Column, size: int) -> Column:
-    """Hash of every ``size`` consecutive words, by position."""
-    if size == 1:
-        return F.transform(tokens, lambda word: F.xxhash64(word))
-    return F.transform(F.sequence(F.lit(1), F.size(tokens) - size + 1),
-                       lambda at: F.xxhash64(*(F.get(tokens, at + k) for k in range(-1, size - 1))))
+def _run_hash(words: str, at: Column, size: int) -> Column:
+    """Hash of ``size`` consecutive words from position ``at``; null where fewer are left."""
+    return F.when(at <= F.size(words) - size, F.xxhash64(*(F.get(words, at + k) for k in range(size))))
 
 
 def _shingles(tokens: DataFrame, sizes: list[int]) -> DataFrame:
-    """``id, at, shingle`` for every run of words of one of the sizes."""
-    parts = [tokens.where(F.size("words") >= size).select("id", F.posexplode(_hashes(F.col("words"), size)).alias("at", "shingle"))
-             for size in sizes]
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.union(part)
-    return whole
+    """The rows of ``tokens`` once for every run of words of one of the sizes, with its place ``at`` and its ``shingle``.
+
+    Outer explodes keep the optimizer from splitting every text a second time for a filter.
+    """
+    runs = tokens.select("*", F.posexplode_outer("words").alias("at", "word"))
+    hashes = F.array(*(_run_hash("words", F.col("at"), size) for size in sizes))
+    return runs.select(*tokens.columns, "at", F.explode_outer(hashes).alias("shingle"))
 
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -67,47 +68,47 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ``window_words`` words (an item with fewer is one window); ``items`` lists the items
     with occurring windows, as sorted strings.  Null and empty texts have no words, and
     items without words or with a null id match nothing.  Documents with a null id are
-    listed without hits.  Rows that repeat an id are looked up with each other's
-    candidates, and each is judged by its own text.
+    listed without hits.  Of rows that repeat an id, each is judged by its own text.
     """
-    tokens = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    tokens = docs.select(F.col(id_col).alias("id"), F.md5(text.cast("binary")).alias("digest"), words(text).alias("words"))
     items = benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words"))
     owners = stored(_windows(items, window_words).groupBy("words").agg(F.sort_array(F.collect_set("item")).alias("items"))
-                    .withColumn("window", F.monotonically_increasing_id()), "windows")
-    owners = owners.select(F.col("window"), "words", "items")
-    size = F.least(F.size("words"), F.lit(shingle_words))
+                    .select(F.monotonically_increasing_id().alias("window"), F.col("words").alias("passage"), "items"), "windows")
+    size = F.least(F.size("passage"), F.lit(shingle_words))
     sizes = sorted(row[0] for row in owners.select(size).distinct().collect()) or [shingle_words]
-    keys = None
-    for length in sizes:
-        part = owners.where(size == length).select("window", F.size("words").alias("length"),
-                                                   F.posexplode(_hashes(F.col("words"), length)).alias("offset", "shingle"))
-        keys = part if keys is None else keys.union(part)
-    keys = stored(keys, "shingles")
-    small = keys.count() <= BROADCAST_ROWS
-
-    def lookup(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if small else frame
-
-    found = _shingles(tokens.where("id is not null"), sizes)
-    frequency = stored(found.select("shingle").join(lookup(keys.select("shingle").distinct()), "shingle")
-                       .groupBy("shingle").agg(F.count(F.lit(1)).alias("times")), "frequency")
+    parts = [_shingles(owners.where(size == length).select("window", F.col("passage").alias("words")), [length])
+             for length in sizes]
+    keys = stored(reduce(DataFrame.union, parts).where("shingle is not null")
+                  .select("window", F.col("at").alias("offset"), "shingle"), "shingles")
+
+    wanted = keys.select("shingle").distinct()
+    found = _shingles(tokens, sizes)
+    frequency = (found.select("shingle").join(F.broadcast(wanted) if keys.count() <= BROADCAST_SHINGLES else wanted, "shingle")
+                 .groupBy("shingle").agg(F.count(F.lit(1)).alias("times")))
     # a window with a shingle that no document has cannot occur
-    prefix = (keys.join(frequency, "shingle", "left").groupBy("window", "length")
+    rarest = (keys.join(frequency, "shingle", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "offset", "shingle")).alias("rarest"))
-              .where("rarest.times > 0").select("window", "length", "rarest.offset", "rarest.shingle"))
-    candidates = (found.join(lookup(prefix), "shingle").where("at >= offset")
-                  .select("id", F.col("window"), (F.col("at") - F.col("offset")).alias("start"))
-                  .join(lookup(owners), "window")
-                  .groupBy("id").agg(F.collect_list(F.struct("start", "words", "items")).alias("candidates")))
-    hits = F.array_sort(F.filter(F.coalesce("candidates", F.array()), lambda c: (
-        c["start"] + F.size(c["words"]) <= F.size("words")) & (F.slice("words", c["start"] + 1, F.size(c["words"])) == c["words"])))
-    judged = tokens.join(candidates, "id", "left").select("id", "words", hits.alias("hits"))
+              .where("rarest.times > 0").select("window", "rarest.offset", "rarest.shingle"))
+    prefixes = stored(rarest.join(owners, "window"), "prefixes")
+
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    occurs = (F.col("at") >= F.col("offset")) & (F.slice("words", start + 1, F.size("passage")) == F.col("passage"))
+    blocks = prefixes.count() // WINDOWS_AT_ONCE + 1
+    hits = reduce(DataFrame.union, (
+        found.join(F.broadcast(prefixes.where(F.pmod("shingle", F.lit(blocks)) == block)), "shingle").where(occurs)
+        .select("id", "digest", F.struct(start.alias("start"), (start + F.size("passage")).alias("end"), "items").alias("hit"))
+        for block in range(blocks)))
+    hits = hits.groupBy("id", "digest").agg(F.array_sort(F.collect_list("hit")).alias("hits"))
     covered = F.aggregate("hits", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")), lambda done, c: F.struct(
-        (done["hit"] + F.greatest(c["start"] + F.size(c["words"]) - F.greatest(c["start"], done["end"]), F.lit(0))).alias("hit"),
-        F.greatest(done["end"], c["start"] + F.size(c["words"])).alias("end")), lambda done: done["hit"])
-    return judged.select("id", F.size("words").cast("long").alias("n_words"), covered.cast("long").alias("n_hit"),
-                         F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["items"])))).alias("items"))
+        (done["hit"] + F.greatest(c["end"] - F.greatest(c["start"], done["end"]), F.lit(0))).alias("hit"),
+        F.greatest(done["end"], c["end"]).alias("end")), lambda done: done["hit"])
+    judged = hits.select("id", "digest", covered.cast("long").alias("n_hit"),
+                         F.array_sort(F.array_distinct(F.flatten(F.col("hits.items")))).alias("items"))
+    return (tokens.select("id", "digest", F.size("words").cast("long").alias("n_words")).join(judged, ["id", "digest"], "left")
+            .select("id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def contamination_table(spark: SparkSession, source_dir: str) -> DataFrame:
