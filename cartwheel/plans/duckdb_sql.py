@@ -659,3 +659,56 @@ FROM (SELECT 'dim_date' AS table_name, (SELECT count(*) FROM s_date) AS n
       UNION ALL SELECT 'dim_products', (SELECT count(*) FROM s_products)
       UNION ALL SELECT 'dim_sellers', (SELECT count(*) FROM s_sellers)
       UNION ALL SELECT 'fact_order_items', (SELECT count(*) FROM s_fact))""")
+
+SELLER_DELIVERY_LATENESS_SQL = _q("""
+SELECT i.seller_id, count(*) AS delivered_lines,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_lines,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) / count(*) AS late_share
+FROM c_items i JOIN c_orders o USING (order_id)
+WHERE o.order_delivered_customer_date IS NOT NULL
+GROUP BY i.seller_id""")
+
+CATEGORY_FREIGHT_SHARE_SQL = _q("""
+SELECT year(o.order_purchase_timestamp) AS year, month(o.order_purchase_timestamp) AS month, p.product_category_name,
+       sum(i.freight_value) AS total_freight, sum(i.total_price) AS total_value,
+       sum(i.freight_value) / nullif(sum(i.total_price), 0) AS freight_share
+FROM c_items i JOIN c_products p USING (product_id) JOIN c_orders o USING (order_id)
+GROUP BY ALL""")
+
+REVIEW_RESPONSE_TIME_SQL = _q(f"""
+, answers AS (SELECT *, {_days('review_creation_date', 'review_answer_timestamp')} AS days FROM c_reviews)
+SELECT 'score' AS breakdown, review_score, NULL AS seller_id, count(*) AS review_count, count(days) AS answered_count,
+       avg(days) AS mean_days
+FROM answers GROUP BY review_score
+UNION ALL
+SELECT 'seller', NULL, seller_id, count(*), count(days), avg(days)
+FROM (SELECT DISTINCT a.review_id, i.seller_id, a.days FROM answers a JOIN c_items i USING (order_id))
+GROUP BY seller_id""")
+
+COHORT_RETENTION_SQL = _q("""
+, bought AS (SELECT DISTINCT c.customer_unique_id AS person, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
+             FROM c_orders o JOIN c_customers c USING (customer_id) WHERE o.order_purchase_timestamp IS NOT NULL)
+, started AS (SELECT *, min(month) OVER (PARTITION BY person) AS cohort_month FROM bought)
+, sizes AS (SELECT cohort_month, count(DISTINCT coalesce(person, '')) AS cohort_size FROM started GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS active_persons, cohort_size,
+       count(*) / cohort_size AS retention
+FROM started JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size""")
+
+SHIPPING_LANES_SQL = _q(f"""
+, lines AS (SELECT s.seller_state, c.customer_state, i.order_id, i.seller_id, i.freight_value,
+                   {_days('o.order_approved_at', 'o.order_delivered_carrier_date')} AS handling,
+                   {_days('o.order_delivered_carrier_date', 'o.order_delivered_customer_date')} AS transit
+            FROM c_items i JOIN c_orders o USING (order_id) JOIN c_customers c USING (customer_id)
+            JOIN c_sellers s ON s.seller_id = i.seller_id)
+SELECT seller_state, customer_state, count(*) AS shipments, avg(handling) AS mean_handling_days,
+       avg(transit) AS mean_transit_days, sum(freight) / count(*) AS mean_freight
+FROM (SELECT seller_state, customer_state, order_id, seller_id, any_value(handling) AS handling,
+             any_value(transit) AS transit, sum(freight_value) AS freight FROM lines GROUP BY ALL)
+GROUP BY seller_state, customer_state""")
+
+REVIEW_WORD_SCORES_SQL = _q(r"""
+SELECT word, count(*) AS review_count, avg(review_score) AS mean_score,
+       count(*) FILTER (WHERE review_score IN (1, 2)) AS low_scores
+FROM (SELECT review_score, unnest(list_distinct(regexp_extract_all(lower(review_comment_message),
+                                                                 '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*'))) AS word FROM c_reviews)
+GROUP BY word""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import analytics, checks, cleaning, duckdb_sql as sql, pipeline, reports, warehouse
+from cartwheel.plans import analytics, behaviour, checks, cleaning, duckdb_sql as sql, pipeline, reports, warehouse
 from cartwheel.streaming import jobs as streams
 from compare import duckdb_rows, mismatches
 
@@ -51,6 +51,12 @@ CASES = {
     "zip_centroids": (analytics.zip_centroids_table, sql.ZIP_CENTROIDS_SQL),
     "product_length_medians": (analytics.product_length_medians_table, sql.PRODUCT_LENGTH_MEDIANS_SQL),
     "city_name_title_case": (analytics.city_name_title_case_table, sql.CITY_NAME_TITLE_CASE_SQL),
+    "seller_delivery_lateness": (behaviour.seller_delivery_lateness_table, sql.SELLER_DELIVERY_LATENESS_SQL),
+    "category_freight_share": (behaviour.category_freight_share_table, sql.CATEGORY_FREIGHT_SHARE_SQL),
+    "review_response_time": (behaviour.review_response_time_table, sql.REVIEW_RESPONSE_TIME_SQL),
+    "cohort_retention": (behaviour.cohort_retention_table, sql.COHORT_RETENTION_SQL),
+    "shipping_lanes": (behaviour.shipping_lanes_table, sql.SHIPPING_LANES_SQL),
+    "review_word_scores": (behaviour.review_word_scores_table, sql.REVIEW_WORD_SCORES_SQL),
     "customer_spend_stream": (streams.customer_spend_stream, sql.CUSTOMER_SPEND_STREAM_SQL),
     "category_delivery_stream": (streams.category_delivery_stream, sql.CATEGORY_DELIVERY_STREAM_SQL),
     "daily_orders_stream": (streams.daily_orders_stream, sql.DAILY_ORDERS_STREAM_SQL),
