@@ -102,8 +102,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Earlier means a smaller id, or the same document and a smaller start; windows never
     cross documents and are judged on the texts as given.  Returns ``id, n_words,
     n_removed, kept`` (the remaining words, joined by single spaces).  Null texts have no
-    words.  Rows with a null id come back whole and remove nothing elsewhere.  Repeated
-    rows of one id count as the same document and lose the same words.
+    words.  Rows with a null id come back whole and remove nothing elsewhere.  Rows with
+    the same id and text are the same document and lose the same words; different texts
+    under one id are different documents, in an order that their content decides.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

@@ -10,6 +10,10 @@ have equal anchors.  The job then needs no shuffle of all windows:
    (smallest id, then smallest start) are reported.
 
 Only step 3 decides, by comparing the windows themselves.
+
+Rows with the same id and text are one document, which is compared once.  Different texts
+under one id are documents of their own, told apart and ordered by ``version``, a hash of
+the text; it is 0 where an id has one row.
 """
 
 from __future__ import annotations
@@ -126,10 +130,10 @@ def _chunk_runs(codes: list[np.ndarray], numbers: np.ndarray, units: Units) -> t
 def _find_anchors(units: Units):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, first, count, key = _anchored_runs([units.codes(t or "") for t in batch.column(1).to_pylist()], units)
+            doc, first, count, key = _anchored_runs([units.codes(t or "") for t in batch["text"].to_pylist()], units)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column(0).take(pa.array(doc)), pa.array(first), pa.array(count.astype(np.int32))],
-                ["key", "id", "first", "windows"])
+                [pa.array(key.view(np.int64)), *(batch[c].take(pa.array(doc)) for c in ("id", "version")),
+                 pa.array(first), pa.array(count.astype(np.int32))], ["key", "id", "version", "first", "windows"])
     return run
 
 
@@ -139,7 +143,7 @@ def _send_passages(units: Units):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pc.fill_null(pc.greater(pc.list_value_length(batch["marks"]), 0), False))
-            batch = batch.take(pc.sort_indices(batch["id"]))
+            batch = batch.take(pc.sort_indices(batch, [("id", "ascending"), ("version", "ascending")]))
             seen: set[bytes] = set()
             rows: tuple[list, ...] = ([], [], [], [], [])
             for number, text in enumerate(batch["packed"]):
@@ -147,11 +151,9 @@ def _send_passages(units: Units):
                 width, data = units.width, codes.view(np.uint8).reshape(len(codes), -1)[:, :units.width].tobytes()
                 marks = batch["marks"][number].values
                 columns = [marks.field(c).to_pylist() for c in ("first", "windows", "key", "hot")]
-                for first, windows, key, hot in sorted(zip(*columns)):
+                for first, windows, key, hot in sorted(set(zip(*columns))):  # each copy of the row has left its marks
                     for start, count in ([(first + k, 1) for k in range(windows)] if hot else [(first, windows)]):
                         span = data[start * width:(start + count - 1 + units.length) * width]
-                        if len(span) < (count - 1 + units.length) * width:
-                            continue  # the anchor of another text with the same id
                         known = span in seen
                         seen.add(span)
                         if known or hot:
@@ -168,19 +170,20 @@ def _send_passages(units: Units):
 def _passages(batch: pa.RecordBatch, rows: tuple[list, ...]) -> pa.RecordBatch:
     key, number, start, count, span = rows
     return pa.RecordBatch.from_arrays(
-        [pa.array(key, pa.int64()), batch["id"].take(pa.array(number, pa.int64())), pa.array(start, pa.int64()),
-         pa.array(count, pa.int32()), pa.array(span, pa.binary())], ["key", "id", "first", "windows", "span"])
+        [pa.array(key, pa.int64()), *(batch[c].take(pa.array(number, pa.int64())) for c in ("id", "version")),
+         pa.array(start, pa.int64()), pa.array(count, pa.int32()), pa.array(span, pa.binary())],
+        ["key", "id", "version", "first", "windows", "span"])
 
 
 def _compare_passages(length: int, width: int):
-    """Runs of windows that an earlier window equals; rows arrive sorted by key, id and start."""
+    """Runs of windows that an earlier window equals; rows arrive sorted by key, id, version and start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last = [], None
         size = 0
         for batch in batches:
             known = pc.is_null(batch["span"])
-            yield batch.filter(known).select(["id", "first", "windows"])
+            yield batch.filter(known).select(["id", "version", "first", "windows"])
             batch = batch.filter(pc.invert(known))
             if not len(batch):
                 continue
@@ -207,7 +210,7 @@ def repeated(pieces: list[pa.RecordBatch], length: int, width: int) -> Iterator[
     first_of: dict[bytes, int] = {}
     spans = table["span"].to_pylist()
     fresh = np.array([first_of.setdefault(span, k) == k for k, span in enumerate(spans)])
-    yield from table.filter(pa.array(~fresh)).select(["id", "first", "windows"]).to_batches()
+    yield from table.filter(pa.array(~fresh)).select(["id", "version", "first", "windows"]).to_batches()
     rows = np.flatnonzero(fresh)
     counts = table["windows"].to_numpy()[rows].astype(np.int64)
     data = b"".join(spans[k] for k in rows)
@@ -225,16 +228,16 @@ def repeated(pieces: list[pa.RecordBatch], length: int, width: int) -> Iterator[
         starts = np.flatnonzero(np.concatenate([[True], (np.diff(hits) != 1) | (np.diff(of[hits]) != 0)]))
         run = hits[starts]
         yield pa.RecordBatch.from_arrays(
-            [table["id"].combine_chunks().take(pa.array(rows[of[run]])),
+            [*(table[c].combine_chunks().take(pa.array(rows[of[run]])) for c in ("id", "version")),
              pa.array(table["first"].to_numpy()[rows[of[run]]] + inside[run]),
-             pa.array(np.diff(np.append(starts, len(hits))).astype(np.int32))], ["id", "first", "windows"])
+             pa.array(np.diff(np.append(starts, len(hits))).astype(np.int32))], ["id", "version", "first", "windows"])
 
 
 def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     press = zstandard.ZstdCompressor().compress
     for batch in batches:
         packed = [press((text.as_py() or "").encode()) for text in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(packed, pa.binary())], ["id", "packed"])
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], pa.array(packed, pa.binary())], ["id", "version", "packed"])
 
 
 def unpacked(packed: bytes) -> str:
@@ -249,21 +252,25 @@ def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     window starts), null where nothing repeats.
     """
     kind = docs.schema["id"].dataType.simpleString()
+    several = stored(docs.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("several")), "ids")
+    docs = docs.join(several, "id", "left").select(
+        "id", F.when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("version"), "text")
+    own = ["id", "version"]
     anchors = docs.where("id is not null").mapInArrow(
-        _find_anchors(units), f"key long, id {kind}, first long, windows int")
+        _find_anchors(units), f"key long, id {kind}, version long, first long, windows int")
     # read from files, the counts are a plain join side: adaptive execution can split the rows of a very common anchor
     counts = stored(anchors.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "anchors")
     marks = (anchors.join(counts, "key")
-             .select("id", F.struct("first", "windows", "key", (F.col("times") > HOT_ANCHOR).alias("hot")).alias("mark"))
-             .groupBy("id").agg(F.collect_list("mark").alias("marks")))
+             .select(*own, F.struct("first", "windows", "key", (F.col("times") > HOT_ANCHOR).alias("hot")).alias("mark"))
+             .groupBy(own).agg(F.collect_list("mark").alias("marks")))
     # both joins below use this one shuffle of the texts
-    docs = docs.mapInArrow(_pack_texts, f"id {kind}, packed binary").repartition("id")
-    found = (docs.join(marks, "id", "left").select("id", "packed", "marks")
-             .mapInArrow(_send_passages(units), f"key long, id {kind}, first long, windows int, span binary")
-             .repartition("key").sortWithinPartitions("key", "id", "first")
-             .mapInArrow(_compare_passages(units.length, units.width), f"id {kind}, first long, windows int")
-             .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("repeats")))
-    return docs.join(found, "id", "left").select("id", "packed", "repeats")
+    docs = docs.mapInArrow(_pack_texts, f"id {kind}, version long, packed binary").repartition(*own)
+    found = (docs.dropDuplicates(own).join(marks, own, "left").select(*own, "packed", "marks")
+             .mapInArrow(_send_passages(units), f"key long, id {kind}, version long, first long, windows int, span binary")
+             .repartition("key").sortWithinPartitions("key", *own, "first")
+             .mapInArrow(_compare_passages(units.length, units.width), f"id {kind}, version long, first long, windows int")
+             .groupBy(own).agg(F.collect_list(F.struct("first", "windows")).alias("repeats")))
+    return docs.join(found, own, "left").select("id", "packed", "repeats")
 
 
 def covered(repeats: list[dict] | None, length: int, size: int) -> np.ndarray:

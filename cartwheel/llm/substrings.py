@@ -63,7 +63,9 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cross documents and are judged on the texts as given.  Returns ``id, n_bytes,
     n_removed, n_spans, kept`` (the remaining bytes; they need not be valid UTF-8).
     Null texts are empty.  Rows with a null id come back whole and remove nothing
-    elsewhere.  Repeated rows of one id count as the same document and lose the same bytes.
+    elsewhere.  Rows with the same id and text are the same document and lose the same
+    bytes; different texts under one id are different documents, in an order that their
+    content decides.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

@@ -89,6 +89,22 @@ def test_hot_anchors_are_dealt_by_window(docs, texts, monkeypatch):
     assert found == {k: own.sum() for k, own in enumerate(gone)}
 
 
+@pytest.mark.parametrize("hot", [20_000, 1])
+def test_repeats_under_repeated_ids(spark, monkeypatch, hot):
+    """Copies of a row are one document; different texts under one id keep one copy of what they share."""
+    monkeypatch.setattr("cartwheel.llm.repeats.HOT_ANCHOR", hot)
+    a, b, c, d = (" ".join(f"{letter}{k:05}" for k in range(25)) for letter in "abcd")
+    rows = [(1, a), (1, a), (2, f"{b} {c}"), (2, f"{d} {b}"), (2, f"{d} {b}"), (3, f"{a} {d}"), (None, a), (None, a)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for found in (passages.drop_repeated_passages(frame), substrings.drop_repeated_bytes(frame)):
+        kept: dict[int | None, list[str]] = {}
+        for row in found.collect():
+            text = row["kept"] if isinstance(row["kept"], str) else bytes(row["kept"]).decode()
+            kept.setdefault(row["id"], []).append(text.strip())
+        assert kept[1] == [a, a] and kept[None] == [a, a] and kept[3] == [""]
+        assert sorted(kept[2]) in (sorted([f"{b} {c}", d, d]), sorted([c, f"{d} {b}", f"{d} {b}"]))
+
+
 def test_common_lines(docs, empty, texts):
     def key(line: str) -> str:
         return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\r\v\f"))
