@@ -59,6 +59,11 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
             .distinct())
 
 
+def _digest(text: Column) -> Column:
+    """What rows with the same text share, whatever their ids; a null text counts as empty."""
+    return F.md5(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text",
                        window_words: int = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -67,11 +72,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ``n_hit`` counts the words inside any occurrence of a benchmark window of
     ``window_words`` words (an item with fewer is one window); ``items`` lists the items
     with occurring windows, as sorted strings.  Null and empty texts have no words, and
-    items without words or with a null id match nothing.  Documents with a null id are
-    listed without hits.  Of rows that repeat an id, each is judged by its own text.
+    items without words or with a null id match nothing.  Each row is judged by its own
+    text, also where its id is null or repeated.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    tokens = docs.select(F.col(id_col).alias("id"), F.md5(text.cast("binary")).alias("digest"), words(text).alias("words"))
+    tokens = docs.select(F.col(id_col).alias("id"), _digest(F.col(text_col)).alias("digest"), words(F.col(text_col)).alias("words"))
+    judged = _judged_texts(tokens.select("digest", "words"), benchmark, item_col, item_text_col, window_words, shingle_words)
+    return (tokens.select("id", "digest", F.size("words").cast("long").alias("n_words")).join(judged, "digest", "left")
+            .select("id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` holds no benchmark window."""
+    tokens = docs.select(_digest(F.col("text")).alias("digest"), words(F.col("text")).alias("words"))
+    judged = _judged_texts(tokens, benchmark, "item_id", "text", window_words, shingle_words)
+    return docs.join(judged, _digest(docs["text"]) == judged["digest"], "left_anti")
+
+
+def _judged_texts(tokens: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str,
+                  window_words: int, shingle_words: int) -> DataFrame:
+    """``digest, n_hit, items`` of the texts in ``tokens`` (``digest, words``) that hold a benchmark window."""
     items = benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words"))
     owners = stored(_windows(items, window_words).groupBy("words").agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -98,17 +119,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     blocks = prefixes.count() // WINDOWS_AT_ONCE + 1
     hits = reduce(DataFrame.union, (
         found.join(F.broadcast(prefixes.where(F.pmod("shingle", F.lit(blocks)) == block)), "shingle").where(occurs)
-        .select("id", "digest", F.struct(start.alias("start"), (start + F.size("passage")).alias("end"), "items").alias("hit"))
+        .select("digest", F.struct(start.alias("start"), (start + F.size("passage")).alias("end"), "items").alias("hit"))
         for block in range(blocks)))
-    hits = hits.groupBy("id", "digest").agg(F.array_sort(F.collect_list("hit")).alias("hits"))
+    hits = hits.groupBy("digest").agg(F.array_sort(F.collect_list("hit")).alias("hits"))
     covered = F.aggregate("hits", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")), lambda done, c: F.struct(
         (done["hit"] + F.greatest(c["end"] - F.greatest(c["start"], done["end"]), F.lit(0))).alias("hit"),
         F.greatest(done["end"], c["end"]).alias("end")), lambda done: done["hit"])
-    judged = hits.select("id", "digest", covered.cast("long").alias("n_hit"),
-                         F.array_sort(F.array_distinct(F.flatten(F.col("hits.items")))).alias("items"))
-    return (tokens.select("id", "digest", F.size("words").cast("long").alias("n_words")).join(judged, ["id", "digest"], "left")
-            .select("id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+    # read from files, the hits are a plain join side: adaptive execution can split the rows of a very common text
+    return stored(hits.select("digest", covered.cast("long").alias("n_hit"),
+                              F.array_sort(F.array_distinct(F.flatten(F.col("hits.items")))).alias("items")), "hits")
 
 
 def contamination_table(spark: SparkSession, source_dir: str) -> DataFrame:

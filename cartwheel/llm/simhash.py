@@ -169,7 +169,13 @@ def near_duplicate_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without those near to one with a smaller ``doc_id``; all columns stay."""
-    groups = simhash_groups(docs, "doc_id", "text", shingle_words, max_distance)
-    dropped = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near documents, that with the smallest ``doc_id``; all columns stay.
+
+    Rows are numbered, so that one row stays also where ids are repeated; a row with a null
+    id stays only if its group has no other.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.select(F.struct("*").alias("doc"), key.alias("key")), "rows")
+    groups = simhash_groups(rows, "key", "doc.text", shingle_words, max_distance)
+    dropped = groups.where("id <> component").select("id.row")
+    return rows.join(dropped, rows["key.row"] == dropped["row"], "left_anti").select("doc.*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.bpe import encode_texts, rank_file
-from cartwheel.llm.contamination import find_contamination
+from cartwheel.llm.contamination import drop_contaminated
 from cartwheel.llm.lines import without_common_lines
 from cartwheel.llm.simhash import keep_one_per_group
 from cartwheel.llm.tables import read_table, stored
@@ -35,9 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

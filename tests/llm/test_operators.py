@@ -133,6 +133,14 @@ def test_simhash_groups(docs, empty, texts):
     assert simhash.simhash_groups(empty).count() == 0
 
 
+def test_one_row_of_near_documents_stays_whatever_the_ids(spark):
+    """Also of rows with null or repeated ids; a row with an id goes before one without."""
+    a, b, c = (" ".join(f"{letter}{k}" for k in range(60)) for letter in "abc")
+    rows = [(None, a), (4, a), (4, a), (9, a), (None, b), (None, b), (4, c)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=lambda row: row[1]) == [(4, a), (None, b), (4, c)]
+
+
 def test_bit_planes_find_all_near_fingerprints():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 1 << 63, 300, np.uint64)
@@ -164,6 +172,17 @@ def test_contamination(spark, docs, empty):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_contamination_is_judged_by_row(spark):
+    """Null and repeated ids hide no benchmark text and condemn no other text."""
+    items = spark.createDataFrame([(1, "short item")], "item_id long, text string")
+    rows = spark.createDataFrame([(None, "a short item"), (None, "clean"), (5, "Short item!"), (5, "also clean"), (6, None)],
+                                 "doc_id long, text string")
+    found = contamination.find_contamination(rows, items).select("id", "n_words", "n_hit").collect()
+    assert sorted(map(tuple, found), key=str) == [(5, 2, 0), (5, 2, 2), (6, 0, 0), (None, 1, 0), (None, 3, 2)]
+    kept = contamination.drop_contaminated(rows, items)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(5, "also clean"), (6, None), (None, "clean")]
+
+
 def test_embedding_groups(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 24))
