@@ -70,7 +70,7 @@ def common_lines(texts: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = M
     kind = texts.schema["id"].dataType.simpleString()
     lines = texts.where("id is not null").mapInArrow(_explode(min_chars), f"line binary, id {kind}")
     # read from files, the counts are a plain join side: adaptive execution can split the rows of a very common line
-    often = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("home"))
+    often = stored(lines.groupBy("line").agg(F.count_distinct("id").alias("documents"), F.max("id").alias("home"))
                    .where(F.col("documents") >= min_docs).select("line", "home"), "lines")
     return lines.join(often, "line").where("id < home").groupBy("id").agg(F.collect_set("line").alias("common"))
 
@@ -82,8 +82,8 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Lines are compared without surrounding white space and with A-Z lower-cased; shorter
     ones than ``min_chars`` characters always stay.  Returns ``id, n_lines, n_dropped,
     kept``, the remaining lines in their order.  A null or empty text is one empty line.
-    Rows with a null id keep all lines and don't count as documents.  Ids are expected to
-    be unique: each repeated row counts as one more document, and all are treated alike.
+    Rows with a null id keep all lines and don't count as documents.  Rows that repeat an
+    id count as one document and are treated alike.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

@@ -123,6 +123,13 @@ def test_common_lines(docs, empty, texts):
     assert lines.drop_common_lines(empty).count() == 0
 
 
+def test_common_lines_count_distinct_documents(spark):
+    two, three = "a line that two documents hold", "a line that three documents hold"
+    rows = [(5, f"{two}\n{three}"), (5, f"{two}\n{three}"), (6, three), (7, f"{two}\n{three}")]
+    found = lines.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((row["id"], row["kept"]) for row in found.collect()) == [(5, two), (5, two), (6, ""), (7, f"{two}\n{three}")]
+
+
 def test_simhash_groups(docs, empty, texts):
     prints = np.array([simhash.fingerprint(text) for text in texts], np.uint64)
     left, right = np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 4)
