@@ -22,6 +22,8 @@ TERM_BITS = 22
 STEM_LENGTHS = (4, 5)
 #: Labelled rows to learn from at most, per label.
 SAMPLE_ROWS = 10_000
+#: What tells the texts to learn from apart, and their order.
+SAMPLE_KEY = ["toxic", "hash", "size"]
 #: Terms are used if their share of toxic rows is off by more standard deviations than chance explains.
 MIN_DEVIATIONS = 4.5
 FACTORS = 4
@@ -121,7 +123,20 @@ def _find_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     terms = Terms()
     for batch in batches:
         rows = [terms.of(text.as_py()) for text in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([r.tobytes() for r in rows], pa.binary())], ["toxic", "terms"])
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[c] for c in SAMPLE_KEY), pa.array([r.tobytes() for r in rows], pa.binary())], [*SAMPLE_KEY, "terms"])
+
+
+def sample_texts(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int) -> DataFrame:
+    """``toxic, hash, size, text``: the distinct texts of each label with the smallest hashes.
+
+    They are picked by hash and size alone, so that no task gets the texts of all others.
+    """
+    rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).cast("string").alias("text")).select(
+        "toxic", F.xxhash64("text").alias("hash"), F.coalesce(F.length("text"), F.lit(-1)).alias("size"), "text")
+    clean, toxic = (rows.where(F.col("toxic") == label).select(*SAMPLE_KEY).distinct().orderBy("hash", "size").limit(sample_rows)
+                    for label in (0, 1))
+    return rows.join(F.broadcast(clean.union(toxic)), SAMPLE_KEY).dropDuplicates(SAMPLE_KEY)
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
@@ -130,13 +145,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
     Rows with another or no label are passed over; a null text has no terms.
     """
-    rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).cast("string").alias("text"))
-    picked = None
-    for label in (0, 1):
-        some = (rows.where(F.col("toxic") == label).dropDuplicates(["text"])
-                .orderBy(F.xxhash64("text"), F.length("text")).limit(sample_rows))
-        picked = some if picked is None else picked.union(some)
-    sample = picked.mapInArrow(_find_terms, "toxic int, terms binary").toArrow()
+    sample = (sample_texts(labelled, text_col, label_col, sample_rows)
+              .mapInArrow(_find_terms, "toxic int, hash long, size int, terms binary").toArrow()
+              .sort_by([(c, "ascending") for c in SAMPLE_KEY]))
     return learn([np.frombuffer(terms, np.int32) for terms in sample["terms"].to_pylist()], sample["toxic"].to_numpy())
 
 

@@ -269,6 +269,18 @@ def test_toxicity_learns_pairs():
     assert toxicity.learn([], np.empty(0, int)).score(terms.of("x")) < 0.01
 
 
+def test_toxicity_sample_is_picked_without_texts(spark):
+    rows = [(k % 2, f"text {k // 4}") for k in range(80)] + [(0, None), (None, "x"), (2, "y")]
+    sample = toxicity.sample_texts(spark.createDataFrame(rows, "toxic int, text string").repartition(3), "text", "toxic", 7)
+    found = [tuple(row) for row in sample.select("toxic", "hash", "text").collect()]
+    for label in (0, 1):
+        texts = spark.createDataFrame(sorted({(text,) for own, text in rows if own == label}, key=str), "text string")
+        hashes = sorted(row[0] for row in texts.selectExpr("xxhash64(text)").collect())
+        assert sorted(value for own, value, _ in found if own == label) == hashes[:7]
+    picks = [line for line in sample._jdf.queryExecution().toString().split("\n") if "TakeOrderedAndProject" in line]
+    assert picks and not any("text#" in line for line in picks)
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     rows = toxicity.toxicity_table(spark, sf001).join(tables.read_table(spark, sf001, "labels"), "doc_id").where("held_out").toPandas()
     assert (rows.predicted == rows.toxic).mean() > 0.93
