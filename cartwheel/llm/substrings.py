@@ -1,11 +1,10 @@
-"""Removing repeated byte strings with prefix-free parsing.
+"""Removing repeated byte strings by sorting those around shared triggers.
 
 A rolling hash over short byte strings sets triggers: the smallest hash in every window
 of ``MIN_BYTES`` bytes.  The triggers cut the corpus into phrases that overlap by less
 than a window, so equal long strings are parsed alike wherever they stand.  Phrases whose
-trigger occurs once need no further look.  The distinct rest is the dictionary; sorting
-its suffixes, and breaking ties by where the phrases stand in the parse, brings equal
-strings together in corpus order.
+trigger occurs once need no further look.  In the rest all windows are sorted, trigger by
+trigger, which brings equal strings together in corpus order.
 """
 
 from __future__ import annotations
