@@ -12,17 +12,18 @@ import base64
 import gc
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.tables import read_table
+from cartwheel.llm.wordids import BREAK, WordIds
 
 #: How the rank files' texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +33,8 @@ NO_PAIR = np.int64(1 << 40)
 MATRIX_BYTES = 128
 MATRIX_ROWS = 20_000
 CACHED_WORDS = 300_000
-SPACE_RUN = re.compile(r"\s ")
+#: Texts to split whole: white space before a space or line end, or the mark that words are cut at.
+WHITE_RUN = r"[\s\x0b\x1c-\x1e\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]|\x1f"
 
 
 def _without(matrix: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -87,27 +89,31 @@ class ByteBpe:
                  for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 2).T)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = WordIds(self._encode_words, CACHED_WORDS)
         gc.set_threshold(200_000, 20)  # very many small tuples and no cycles
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text.
+    def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        pieces = list(map(self.split, words))
+        merged = self.merge(list(set(chain.from_iterable(pieces)))).__getitem__
+        return [merged(own[0]) if len(own) == 1 else tuple(chain.from_iterable(map(merged, own))) for own in pieces]
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after the other, and where each text's begin and end.
 
-        No match of the pattern holds a space after another character than white space, so
-        texts are cut there first, and only words not seen before are split and merged.
+        A match of the pattern holds a space or line end after another character only if
+        that is white space too.  So texts are cut before single ones, and only words not
+        seen before are split and merged; texts with runs of white space are split whole.
         """
-        cut = [[text] if SPACE_RUN.search(text) else (" " + text).split(" ")[1:] for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        starts = list({words[0] for words in cut})
-        new = list(set(chain.from_iterable(words[1:] for words in cut)).difference(self.words))
-        pieces = [*map(self.split, starts), *(self.split(" " + word) for word in new)]
-        merged = self.merge(list(set(chain.from_iterable(pieces)))).__getitem__
-        ids = [merged(own[0]) if len(own) == 1 else tuple(chain.from_iterable(map(merged, own))) for own in pieces]
-        first = dict(zip(starts, ids))
-        self.words.update(zip(new, ids[len(starts):]))
-        find = self.words.__getitem__
-        return [list(chain(first[words[0]], chain.from_iterable(map(find, words[1:])))) for words in cut]
+        cut = texts
+        for mark in " \n":
+            cut = pc.replace_substring(cut, mark, BREAK + mark)
+        cut = pc.split_pattern(cut, BREAK)
+        runs = pc.match_substring_regex(texts, WHITE_RUN).to_numpy(zero_copy_only=False)
+        if runs.any():
+            whole = pa.array([self.split(texts[k].as_py()) for k in np.flatnonzero(runs).tolist()], cut.type)
+            places = np.where(runs, len(texts) + np.cumsum(runs) - 1, np.arange(len(texts)))
+            cut = pa.concat_arrays([cut, whole]).take(pa.array(places))
+        return self.words.encode(cut)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the tokens stand for."""
@@ -199,11 +205,12 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                 texts_at_once: int = 500) -> DataFrame:
+                 texts_at_once: int = 1000, decode: bool = False) -> DataFrame:
     """``id, ids``: the token ids of every row's whole text.
 
     ``path`` is a rank file that every executor can open.  A null or empty text has no
-    ids.  Null ids and repeated rows are kept as they come.
+    ids.  Null ids and repeated rows are kept as they come.  With ``decode`` the same step
+    also turns the ids back into bytes, as the column ``decoded``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,14 +218,15 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         for batch in batches:
             for begin in range(0, len(batch), texts_at_once):
                 part = batch.slice(begin, texts_at_once)
-                encoded = bpe.encode([text or "" for text in part["text"].to_pylist()])
-                offsets = np.cumsum([0, *map(len, encoded)])
-                flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(offsets[-1]))
+                flat, offsets = bpe.encode(pc.fill_null(part["text"], ""))
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+                decoded = [bpe.decode(flat[a:b].tolist()) for a, b in pairwise(offsets.tolist())] if decode else []
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))], ["id", "ids"])
+                    [part["id"], ids, pa.array(decoded, pa.binary())][:2 + decode], ["id", "ids", "decoded"][:2 + decode])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"id {kind}, ids array<int>" + (", decoded binary" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
@@ -236,8 +244,7 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
 
 def encoded_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    path = rank_file()
-    decoded = decode_ids(encode_texts(read_table(spark, source_dir, "documents"), path), path)
+    decoded = encode_texts(read_table(spark, source_dir, "documents"), rank_file(), decode=True)
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -93,16 +93,18 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def without_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` with its own columns, the common lines taken out of ``text``; null texts stay null."""
+    columns = docs.columns
+    extra = max(columns, key=len) + "_"  # longer than any of their names, so it is none of them
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if text.as_py() is None else "\n".join(_kept_lines(text.as_py(), common.as_py(), min_chars)[1])
-                     for text, common in zip(batch["text"], batch["common"])]
+                     for text, common in zip(batch["text"], batch[extra])]
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield batch.select([name for name in batch.schema.names if name != "common"])
+            yield batch.select(columns)
 
     found = common_lines(docs.select(F.col("doc_id").alias("id"), "text"), min_chars, min_docs)
-    return (docs.join(found, docs["doc_id"] == found["id"], "left").select(*(docs[c] for c in docs.columns), "common")
+    return (docs.join(found, docs["doc_id"] == found["id"], "left").select(*(docs[c] for c in docs.columns), found["common"].alias(extra))
             .mapInArrow(run, docs.schema))
 
 

@@ -12,19 +12,19 @@ import os
 import struct
 import unicodedata
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.llm.binfiles import read_binary, write_binary
 from cartwheel.llm.tables import new_folder, read_table
+from cartwheel.llm.wordids import WordIds
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -33,8 +33,10 @@ BLOCK_BYTES = 1 << 13
 MAGIC = b"WVM1"
 #: magic, writing task, number within the task, tokens, bit planes, bytes of the document table
 HEADER = "<4sIIQII"
-TEXTS_AT_ONCE = 512
-CACHED_WORDS = 700_000
+TEXTS_AT_ONCE = 1024
+CACHED_WORDS = 500_000
+#: Marks at the end of a word.  A capital I with dot ends in another mark once it is lower-cased.
+LAST_MARKS = r"([^\PL\x{130}]|\pN)([!-/:-@\[-`{-~]+) "
 
 
 class TokenShard:
@@ -51,6 +53,7 @@ class TokenShard:
         directory = np.frombuffer(content, "<u8", 2 * self.levels * self.blocks, at).reshape(2, self.levels, self.blocks)
         self.offsets, self.ones = directory  # where each block starts; ones of its plane before it
         self.data = memoryview(content)[at + directory.nbytes:]
+        self._block = lru_cache(maxsize=256)(self._unpack)
         self.totals = [int(self.ones[k, -1]) + int(self._block(k, self.blocks - 1).sum()) if self.blocks else 0
                        for k in range(self.levels)]
 
@@ -78,8 +81,7 @@ class TokenShard:
         return b"".join([struct.pack(HEADER, MAGIC, task, number, len(ids), levels, len(table)), table,
                          np.array([offsets, ones], "<u8").tobytes(), *blocks])
 
-    @lru_cache(maxsize=256)
-    def _block(self, level: int, block: int) -> np.ndarray:
+    def _unpack(self, level: int, block: int) -> np.ndarray:
         raw = zstandard.ZstdDecompressor().decompressobj().decompress(self.data[int(self.offsets[level, block]):])
         return np.unpackbits(np.frombuffer(raw, np.uint8), bitorder="little", count=min(
             8 * BLOCK_BYTES, self.size - 8 * BLOCK_BYTES * block))
@@ -170,12 +172,7 @@ class WordEncoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.alphabet = {b: 256 + k for k, b in enumerate(hidden)}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: defaultdict[str | None, int] = defaultdict(count().__next__)  # a new word gets the next number
-        self.pool = np.empty(0, np.uint32)  # ids of all known words, one after the other
-        self.ends = np.zeros(1, np.int64)  # where the ids of word n end, at n + 1
+        self.words = WordIds(self._encode_words, CACHED_WORDS)
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         return tuple([token.id for token in self.tokenizer.model.tokenize(piece)])
@@ -183,46 +180,29 @@ class WordEncoder:
     def _letters(self, word: str) -> tuple[int, ...] | None:
         """Ids of a word that is a single piece, else None."""
         if word.isascii():
-            return self._piece(word.lower()) if word.isalpha() else None
+            return self._piece(word.lower()) if word.isalpha() or not word else None
         low = word.lower()
         if not low.isalpha() or "\N{GREEK CAPITAL LETTER SIGMA}" in word or not unicodedata.is_normalized("NFC", word):
             return None
         return self._piece(low.encode().decode("latin-1").translate(self.alphabet))
 
-    def _learn(self, words: list[str | None], end_id: int) -> None:
-        """Add the ids of ``words``, which have the next numbers; None stands for a text's end."""
-        found: list[tuple[int, ...] | list[int] | None] = []
-        marks = {mark: self._piece(mark) for mark in ".,"}
-        whole = []
-        for word in words:
-            if word is None:
-                found.append((end_id,))
-                continue
-            mark = marks.get(word[-1:])
-            ids = self._letters(word[:-1] if mark else word)
-            if ids is None:
-                whole.append(len(found))
-            found.append(ids + mark if ids and mark else ids)
-        encoded = self.tokenizer.encode_batch_fast([words[k] for k in whole], add_special_tokens=False)
-        for k, result in zip(whole, encoded):
-            found[k] = result.ids
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """Token ids of each text, followed by ``end_id``."""
-        if len(self.numbers) > CACHED_WORDS:
-            self._forget()
-        cut = [[*text.split(" "), None] for text in texts]
-        known = len(self.numbers)
-        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
-        if len(self.numbers) > known:
-            self._learn([*islice(reversed(self.numbers), len(self.numbers) - known)][::-1], end_id)
-        begins = self.ends[words]
-        sizes = self.ends[words + 1] - begins
-        after = np.cumsum(sizes)
-        ids = self.pool[np.repeat(begins - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
-        return np.split(ids, after[np.cumsum([len(own) for own in cut]) - 1][:-1]) if cut else []
+    def _encode_words(self, words: list[str]) -> list[tuple[int, ...] | None]:
+        found = list(map(self._letters, words))
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        for k, result in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
+            found[k] = tuple(result.ids)
+        return found
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, each followed by ``end_id``, and where each text's begin and end.
+
+        Marks behind a word's last letter or digit are a piece of their own, so they are
+        cut off; with them and with capitals out of the way far fewer words are distinct.
+        """
+        plain = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        cut = pc.split_pattern(pc.replace_substring_regex(plain, LAST_MARKS, r"\1 \2 "), " ")
+        ids, bounds = self.words.encode(cut)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 @lru_cache(maxsize=2)
@@ -249,11 +229,10 @@ def _encode_shards(path: str, end_id: int, shard_tokens: int):
         for batch in batches:
             for begin in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)
-                own = encode([text or "" for text in part["text"].to_pylist()], end_id)
-                counts = pa.array([len(x) for x in own], pa.int64())
-                ids.extend(own)
-                documents.append(pa.RecordBatch.from_arrays([part["id"], counts], ["id", "tokens"]))
-                size += sum(map(len, own))
+                own, bounds = encode(pc.fill_null(part["text"], ""), end_id)
+                ids.append(own)
+                documents.append(pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(bounds))], ["id", "tokens"]))
+                size += len(own)
                 if size >= shard_tokens:
                     yield shard()
                     ids, documents, size, number = [], [], 0, number + 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.llm.tables import read_table
+from cartwheel.llm.tables import read_table, stored
 
 TERM_BITS = 22
 #: Besides each word its first letters are terms, so that inflected forms share what is learnt.
@@ -26,6 +26,10 @@ SAMPLE_ROWS = 10_000
 SAMPLE_KEY = ["toxic", "hash", "size"]
 #: Terms are used if their share of toxic rows is off by more standard deviations than chance explains.
 MIN_DEVIATIONS = 4.5
+#: Pairs are tried among so many terms, so many rows at a time; there are many pairs, so they must be further off.
+PAIR_TERMS = 1000
+PAIR_ROWS = 2000
+PAIR_DEVIATIONS = 7
 FACTORS = 4
 EPOCHS = 12
 BATCH_ROWS = 256
@@ -74,6 +78,34 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+def harmful_together(terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+                     toxic: np.ndarray) -> np.ndarray:
+    """Terms with a partner beside which texts are toxic more or less often than the two alone explain.
+
+    ``terms`` lists the terms of all rows, ``sizes[k]`` of them in row k.  Pairs are counted
+    among the ``PAIR_TERMS`` terms found in most rows.
+    """
+    common = np.argsort(-counts, kind="stable")[:PAIR_TERMS]
+    place = np.full(len(counts), -1)
+    place[common] = np.arange(len(common))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    both, bad = np.zeros((2, len(common), len(common)), np.float32)
+    for begin in range(0, len(sizes), PAIR_ROWS):
+        end = min(begin + PAIR_ROWS, len(sizes))
+        column = place[terms[ends[begin]:ends[end]]]
+        row = np.repeat(np.arange(end - begin), sizes[begin:end])
+        table = np.zeros((end - begin, len(common)), np.float32)
+        table[row[column >= 0], column[column >= 0]] = 1
+        both += table.T @ table
+        marked = table[labels[begin:end] == 1]
+        bad += marked.T @ marked
+    share, alone = labels.mean(), toxic[common] / counts[common]
+    expected = np.clip(alone[:, None] + alone - share, 0, 1)
+    off = np.abs(bad - both * expected) > PAIR_DEVIATIONS * np.sqrt(both * share * (1 - share))
+    np.fill_diagonal(off, False)
+    return common[off.any(axis=1)]
+
+
 def learn(rows: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = EPOCHS) -> FactorizationMachine:
     """Fit by mini-batches of balanced log loss with per-weight step sizes; always the same for the same rows.
 
@@ -88,7 +120,9 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, ep
     terms, at, counts = np.unique(flat, return_inverse=True, return_counts=True)
     toxic = np.bincount(at, np.repeat(labels, sizes), len(terms))
     chance = counts * share * (1 - share) * np.maximum(len(rows) - counts, 1) / max(len(rows) - 1, 1)
-    terms = terms[np.abs(toxic - counts * share) > MIN_DEVIATIONS * np.sqrt(chance)]
+    tied = np.abs(toxic - counts * share) > MIN_DEVIATIONS * np.sqrt(chance)
+    tied[harmful_together(at, sizes, labels, counts, toxic)] = True
+    terms = terms[tied]
     kept = np.isin(flat, terms)
     flat = np.searchsorted(terms, flat[kept])
     row_of = np.repeat(np.arange(len(rows)), sizes)[kept]
@@ -127,25 +161,29 @@ def _find_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*(batch[c] for c in SAMPLE_KEY), pa.array([r.tobytes() for r in rows], pa.binary())], [*SAMPLE_KEY, "terms"])
 
 
-def sample_texts(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int) -> DataFrame:
+def sample_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``toxic, hash, size, text``: the distinct texts of each label with the smallest hashes.
 
-    They are picked by hash and size alone, so that no task gets the texts of all others.
+    Only ids, hashes and sizes are joined with the labels; the texts of the picked rows,
+    whose number is bounded, come from a second scan.
     """
-    rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).cast("string").alias("text")).select(
-        "toxic", F.xxhash64("text").alias("hash"), F.coalesce(F.length("text"), F.lit(-1)).alias("size"), "text")
-    clean, toxic = (rows.where(F.col("toxic") == label).select(*SAMPLE_KEY).distinct().orderBy("hash", "size").limit(sample_rows)
-                    for label in (0, 1))
-    return rows.join(F.broadcast(clean.union(toxic)), SAMPLE_KEY).dropDuplicates(SAMPLE_KEY)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).select(
+        "id", F.xxhash64("text").alias("hash"), F.coalesce(F.length("text"), F.lit(-1)).alias("size"), "text")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    keys = stored(texts.drop("text").join(known, "id").select(*SAMPLE_KEY).distinct(), "labelled-texts")
+    clean, toxic = (keys.where(F.col("toxic") == label).orderBy("hash", "size").limit(sample_rows) for label in (0, 1))
+    return texts.join(F.broadcast(clean.union(toxic)), ["hash", "size"]).select(*SAMPLE_KEY, "text").dropDuplicates(SAMPLE_KEY)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
     """Learn from at most ``sample_rows`` texts of each label (0 and 1), picked by their hash.
 
-    Rows with another or no label are passed over; a null text has no terms.
+    ``labels`` names rows of ``docs`` by ``id_col``.  Rows with another or no label, or
+    without an id, are passed over; a null text has no terms.
     """
-    sample = (sample_texts(labelled, text_col, label_col, sample_rows)
+    sample = (sample_texts(docs, labels, id_col, text_col, label_col, sample_rows)
               .mapInArrow(_find_terms, "toxic int, hash long, size int, terms binary").toArrow()
               .sort_by([(c, "ascending") for c in SAMPLE_KEY]))
     return learn([np.frombuffer(terms, np.int32) for terms in sample["terms"].to_pylist()], sample["toxic"].to_numpy())
@@ -188,8 +226,7 @@ def learn_from_tables(spark: SparkSession, source_dir: str) -> FactorizationMach
     """The model of the labelled documents that are not held out."""
     labels = (read_table(spark, source_dir, "labels").where("toxic is not null").where(~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return fit_toxicity(docs.join(labels, "doc_id"))
+    return fit_toxicity(read_table(spark, source_dir, "documents"), labels)
 
 
 def toxicity_table(spark: SparkSession, source_dir: str) -> DataFrame:

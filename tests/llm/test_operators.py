@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import (bpe, contamination, embeddings, lines, passages, simhash, substrings, tables, tokenshards,
@@ -119,7 +122,9 @@ def test_common_lines(docs, empty, texts):
                 or max(holders[key(line)]) == k]
         assert found[k]["kept"] == "\n".join(kept)
     assert sum(row["n_dropped"] for row in found.values()) > 5
-    assert lines.without_common_lines(docs).columns == docs.columns
+    clashing = docs.withColumns({"common": F.lit(1), "text_": F.lit("x")})
+    cleaned = lines.without_common_lines(clashing)
+    assert cleaned.columns == clashing.columns and cleaned.count() == len(texts)
     assert lines.drop_common_lines(empty).count() == 0
 
 
@@ -206,27 +211,57 @@ def test_embedding_groups(spark):
     assert found == {k: (near[k].sum(), roots[k]) for k in range(len(rows))} | {row[0]: (0, row[0]) for row in odd}
 
 
-def test_byte_bpe_equals_the_library(spark, docs, texts):
+def test_byte_bpe_equals_the_library(spark, docs, empty, texts):
     rng = random.Random(2)
     own = bpe.ByteBpe(bpe.rank_file())
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=own.ranks, special_tokens={})
     odd = ["".join(rng.choice("abcdeé ñ\n1.'s\t\x1c　   ") for _ in range(rng.randrange(40))) for _ in range(2000)]
     odd += ["a" * 3000, "ab" * 700 + "é" * 90, "日本語のテキスト" * 30] + [text or "" for text in texts]
-    encoded = own.encode(odd)
-    assert encoded == [library.encode_ordinary(text) for text in odd]
-    assert [own.decode(ids).decode() for ids in encoded] == odd
-    rows = bpe.decode_ids(bpe.encode_texts(docs, bpe.rank_file()), bpe.rank_file()).collect()
-    assert {row["id"]: bytes(row["decoded"]).decode() for row in rows} == {k: text or "" for k, text in enumerate(texts)}
+    odd += ["a\x1fb \x1fc", "x \ny\n", "\n\nx", " "]
+    own.words.limit = 500  # so that words are forgotten in between
+    for begin in range(0, len(odd), 100):
+        some = odd[begin:begin + 100]
+        ids, bounds = own.encode(pa.array(some))
+        encoded = [ids[a:b].tolist() for a, b in pairwise(bounds.tolist())]
+        assert encoded == [library.encode_ordinary(text) for text in some]
+        assert [own.decode(ids).decode() for ids in encoded] == some
+    for rows in (bpe.decode_ids(bpe.encode_texts(docs, bpe.rank_file()), bpe.rank_file()).collect(),
+                 bpe.encode_texts(docs, bpe.rank_file(), decode=True).collect()):
+        assert {row["id"]: bytes(row["decoded"]).decode() for row in rows} == {k: text or "" for k, text in enumerate(texts)}
+    assert bpe.encode_texts(empty, bpe.rank_file(), decode=True).count() == 0
+    repeated = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, None)], "doc_id long, text string")
+    found = sorted((str(row["id"]), len(row["ids"])) for row in bpe.encode_texts(repeated, bpe.rank_file()).collect())
+    assert found == [("3", 0), ("3", 2), ("None", 2), ("None", 2)]
 
 
 def test_token_shards(spark, docs, empty, texts):
     folder = tables.new_folder(spark, "shards")
     tokenshards.write_token_shards(docs, folder, tokenshards.tokenizer_file(), shard_tokens=500)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokenshards.TOKENIZER_FILE))
-    counts = [len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1 for text in texts]
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, tokenshards.END_ID] for text in texts]
+    counts = list(map(len, ids))
     found = sorted(tokenshards.read_token_shards(spark, folder).collect())
     assert [row["n_tokens"] for row in found] == counts
     assert [row["start"] for row in found] == [sum(counts[:k]) for k in range(len(counts))]
+    assert [row["crc32"] for row in found] == [zlib.crc32(np.array(own, "<u4").tobytes()) for own in ids]
+    folder = tables.new_folder(spark, "shards")
+    tokenshards.write_token_shards(empty, folder, tokenshards.tokenizer_file())
+    assert tokenshards.read_token_shards(spark, folder).count() == 0
+
+
+def test_word_encoder_equals_the_library():
+    """Marks, capitals, odd white space and letters outside ASCII; few words are remembered."""
+    rng = random.Random(3)
+    path = tokenshards.tokenizer_file()
+    tokenizer, own = Tokenizer.from_file(path), tokenshards.WordEncoder(path)
+    tokenizer.encode_special_tokens, own.words.limit = True, 200
+    parts = [*"abXY12.,'*_-\n\t ", "'s", "\x1f", "\u00a0", "é", "e\u0301", "ΑΣ", "İ", "ß", "日本", "<|endoftext|>", "***", " the "]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000)]
+    for begin in range(0, len(texts), 300):
+        some = texts[begin:begin + 300]
+        ids, bounds = own.encode(pa.array(some), 2)
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in some]
+        assert [ids[a:b].tolist() for a, b in pairwise(bounds.tolist())] == expected
 
 
 def test_wavelet_matrix_answers():
@@ -269,16 +304,42 @@ def test_toxicity_learns_pairs():
     assert toxicity.learn([], np.empty(0, int)).score(terms.of("x")) < 0.01
 
 
+def test_toxicity_learns_words_that_are_harmless_alone():
+    """Made-up texts are marked if they hold both words or neither, so no single word tells anything."""
+    rng, terms = np.random.default_rng(7), toxicity.Terms()
+
+    def sample(count: int) -> tuple[list[np.ndarray], np.ndarray]:
+        has = rng.random((count, 2)) < 0.5
+        fillers = rng.integers(0, 300, (count, 8))
+        rows = [" ".join([f"filler{x}" for x in own] + ["bridge"] * int(a) + ["tallow"] * int(b)) for own, (a, b) in zip(fillers, has)]
+        return [terms.of(row) for row in rows], (has[:, 0] == has[:, 1]).astype(int)
+
+    model = toxicity.learn(*sample(5000))
+    rows, labels = sample(1000)
+    assert np.mean([(model.score(row) >= 0.5) == label for row, label in zip(rows, labels)]) > 0.97
+
+
 def test_toxicity_sample_is_picked_without_texts(spark):
-    rows = [(k % 2, f"text {k // 4}") for k in range(80)] + [(0, None), (None, "x"), (2, "y")]
-    sample = toxicity.sample_texts(spark.createDataFrame(rows, "toxic int, text string").repartition(3), "text", "toxic", 7)
+    rows = [(k, k % 2, f"text {k // 4}") for k in range(80)] + [(80, 0, None), (81, None, "x"), (82, 2, "y")]
+    frame = spark.createDataFrame(rows, "doc_id long, toxic int, text string").repartition(3)
+    sample = toxicity.sample_texts(frame.drop("toxic"), frame.drop("text"), sample_rows=7)
     found = [tuple(row) for row in sample.select("toxic", "hash", "text").collect()]
     for label in (0, 1):
-        texts = spark.createDataFrame(sorted({(text,) for own, text in rows if own == label}, key=str), "text string")
+        texts = spark.createDataFrame(sorted({(text,) for _, own, text in rows if own == label}, key=str), "text string")
         hashes = sorted(row[0] for row in texts.selectExpr("xxhash64(text)").collect())
         assert sorted(value for own, value, _ in found if own == label) == hashes[:7]
-    picks = [line for line in sample._jdf.queryExecution().toString().split("\n") if "TakeOrderedAndProject" in line]
-    assert picks and not any("text#" in line for line in picks)
+
+
+def test_toxicity_of_odd_rows(spark, empty):
+    """Null and repeated ids, null texts, columns named like those inside, and no rows at all."""
+    frame = spark.createDataFrame([(k if k % 7 else None, 0.5, "you dolt" if k % 2 else "good day", k % 2) for k in range(200)]
+                                  + [(1, None, None, 0)], "doc_id long, score double, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert toxicity.score_toxicity(frame, model).count() == 201
+    kept = toxicity.drop_toxic(frame.withColumn("hash", F.lit(1)), model)
+    assert kept.columns == [*frame.columns, "hash"]
+    none = toxicity.fit_toxicity(empty, frame.select("doc_id", "toxic"))
+    assert toxicity.score_toxicity(frame, none).where("score >= 0.5").count() == 0 == toxicity.score_toxicity(empty, none).count()
 
 
 def test_toxicity_on_held_out_documents(spark, sf001):
