@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.tables import read_table
-from cartwheel.llm.wordids import BREAK, WordIds
+from cartwheel.llm.wordids import BREAK, WHITE_SPACE, WordIds, cut_some
 
 #: How the rank files' texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +34,7 @@ MATRIX_BYTES = 128
 MATRIX_ROWS = 20_000
 CACHED_WORDS = 300_000
 #: Texts to split whole: white space before a space or line end, or the mark that words are cut at.
-WHITE_RUN = r"[\s\x0b\x1c-\x1e\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \n]|\x1f"
+WHITE_RUN = WHITE_SPACE + r"[ \n]|\x1f"
 
 
 def _without(matrix: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -107,13 +107,7 @@ class ByteBpe:
         cut = texts
         for mark in " \n":
             cut = pc.replace_substring(cut, mark, BREAK + mark)
-        cut = pc.split_pattern(cut, BREAK)
-        runs = pc.match_substring_regex(texts, WHITE_RUN).to_numpy(zero_copy_only=False)
-        if runs.any():
-            whole = pa.array([self.split(texts[k].as_py()) for k in np.flatnonzero(runs).tolist()], cut.type)
-            places = np.where(runs, len(texts) + np.cumsum(runs) - 1, np.arange(len(texts)))
-            cut = pa.concat_arrays([cut, whole]).take(pa.array(places))
-        return self.words.encode(cut)
+        return self.words.encode(cut_some(pc.split_pattern(cut, BREAK), texts, WHITE_RUN, self.split))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the tokens stand for."""

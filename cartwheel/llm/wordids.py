@@ -11,6 +11,18 @@ import pyarrow.compute as pc
 
 #: Stands between distinct words while they leave Arrow.
 BREAK = "\x1f"
+#: White space in Unicode and ASCII, as Arrow's patterns write it.
+WHITE_SPACE = r"[\s\x0b\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def cut_some(lists: pa.ListArray, texts: pa.StringArray, pattern: str, cut: Callable[[str], list[str]]) -> pa.ListArray:
+    """``lists`` with the words of those texts that match ``pattern`` replaced by what ``cut`` gives."""
+    chosen = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+    if not chosen.any():
+        return lists
+    own = pa.array([cut(texts[k].as_py()) for k in np.flatnonzero(chosen).tolist()], lists.type)
+    places = np.where(chosen, len(texts) + np.cumsum(chosen) - 1, np.arange(len(texts)))
+    return pa.concat_arrays([lists, own]).take(pa.array(places))
 
 
 class WordIds:
