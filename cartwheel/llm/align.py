@@ -29,8 +29,9 @@ SECOND, LAST = 1 << 20, 1 << 21
 ID = SECOND - 1
 #: A word that one tokenizer does not spell as it is written.
 UNFIT = 1 << 22
-CACHED_WORDS = 300_000
-TEXTS_AT_ONCE = 1000
+CACHED_WORDS = 150_000
+WORDS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 200
 #: Groups with more links are counted by distinct ids, so that no list of all their links is made.
 LISTED_LINKS = 4096
 #: Counted links that are sent to the executors at once.
@@ -105,6 +106,9 @@ class Aligner:
 
     def _align_words(self, words: list[str]) -> list[Sequence[int]]:
         """The groups of each word's tokens, as ids with their places."""
+        return [tokens for begin in range(0, len(words), WORDS_AT_ONCE) for tokens in self._align_some(words[begin:begin + WORDS_AT_ONCE])]
+
+    def _align_some(self, words: list[str]) -> list[Sequence[int]]:
         out: list[Sequence[int]] = []
         for word, own, second in zip(words, self._first_ids(words), self.second.encode(words, num_threads=1)):
             raw = f" {word}".encode()
