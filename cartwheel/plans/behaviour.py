@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.numeric import exact_sum, money
 from cartwheel.functions.time import elapsed_days
 from cartwheel.plans.cleaning import CleanTables
 
@@ -34,7 +33,7 @@ def category_freight_share(items: DataFrame, orders: DataFrame, products: DataFr
             .join(products.select("product_id", "product_category_name"), "product_id")
             .join(orders.select("order_id", F.year(bought).alias("year"), F.month(bought).alias("month")), "order_id")
             .groupBy("year", "month", "product_category_name")
-            .agg(exact_sum("freight_value").alias("total_freight"), exact_sum("total_price").alias("total_value"))
+            .agg(F.sum("freight_value").alias("total_freight"), F.sum("total_price").alias("total_value"))
             .withColumn("freight_share", F.try_divide("total_freight", "total_value")))
 
 
@@ -80,7 +79,7 @@ def shipping_lanes(items: DataFrame, orders: DataFrame, customers: DataFrame, se
 
     A shipment is what one seller sends for one order.
     """
-    shipments = items.groupBy("order_id", "seller_id").agg(F.sum(money("freight_value")).alias("freight"))
+    shipments = items.groupBy("order_id", "seller_id").agg(F.sum("freight_value").alias("freight"))
     stamps = orders.select(
         "order_id", "customer_id",
         elapsed_days("order_approved_at", "order_delivered_carrier_date").alias("handling"),

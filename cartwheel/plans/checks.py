@@ -71,7 +71,9 @@ def _bad_value(col: str, declared: str, actual: str):
         return c.isNotNull() & parse_timestamp(c.cast("string")).isNull()
     if actual == declared or (declared == "bigint" and actual in ("int", "smallint", "tinyint")):
         return F.lit(False)
-    return c.isNotNull() & c.try_cast(declared).isNull()
+    value = c.try_cast(declared)
+    unreadable = c.isNotNull() & value.isNull()
+    return unreadable | (value != c.try_cast("double")) if declared == "bigint" else unreadable
 
 
 def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ from cartwheel.functions.text import slugify, title_case
 from cartwheel.functions.time import elapsed_days, parse_timestamp
 from cartwheel.operators.quality import ContractViolation, check_table, conform, drop_raw_text, raw_text_column
 from cartwheel.operators.transforms import keep_first, nan_to_null
-from cartwheel.schemas import CONTRACTS, INDEPENDENT_TABLES, PRODUCT_HEADER_FIXES, RAW_OF, ddl
-from cartwheel.session import run_parallel
-from cartwheel.sources.raw import ORDER_COLUMNS, read_raw
+from cartwheel.schemas import CONTRACTS, INDEPENDENT_TABLES, PRODUCT_HEADER_FIXES, RAW_OF, RAW_TABLES, ddl
+from cartwheel.session import folder_state, run_parallel
+from cartwheel.sources.raw import ORDER_COLUMNS, raw_path, read_raw
 
 ORDER_STAMPS = (
     "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
@@ -210,7 +210,7 @@ class CleanTables:
     kept as lazy plans over the raw scan, so nothing is materialised here.
     """
 
-    _shared: dict[tuple[int, str], "CleanTables"] = {}
+    _shared: dict[tuple[int, str], tuple[tuple, "CleanTables"]] = {}
 
     def __init__(self, spark: SparkSession, source_dir: str, reader=None):
         self.spark = spark
@@ -220,11 +220,11 @@ class CleanTables:
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "CleanTables":
-        """The session's shared view of ``source_dir`` (validation runs once per table)."""
-        key = (id(spark), source_dir)
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, source_dir)
-        return cls._shared[key]
+        """The session's shared view of ``source_dir``: validation runs once per table, until its files change."""
+        key, state = (id(spark), source_dir), tuple(folder_state(spark, raw_path(source_dir, name)) for name in RAW_TABLES)
+        if key not in cls._shared or cls._shared[key][0] != state:
+            cls._shared[key] = state, cls(spark, source_dir)
+        return cls._shared[key][1]
 
     @classmethod
     def forget(cls) -> None:

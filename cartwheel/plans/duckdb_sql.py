@@ -712,3 +712,31 @@ SELECT word, count(*) AS review_count, avg(review_score) AS mean_score,
 FROM (SELECT review_score, unnest(list_distinct(regexp_extract_all(lower(review_comment_message),
                                                                  '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*'))) AS word FROM c_reviews)
 GROUP BY word""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM c_items)
+, holders AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id)
+, pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_count
+            FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, order_count, a.orders AS orders_a, b.orders AS orders_b,
+       order_count * (SELECT count(DISTINCT order_id) FROM baskets)::DOUBLE / (a.orders * b.orders) AS lift
+FROM pairs JOIN holders a ON a.product_id = product_a JOIN holders b ON b.product_id = product_b""")
+
+PERSON_LOCATION_HISTORY_SQL = _q("""
+, events AS (SELECT c.customer_unique_id AS person, c.customer_zip_code_prefix AS zip, c.customer_state AS state,
+                    o.order_purchase_timestamp AS bought, o.order_id
+             FROM c_orders o JOIN c_customers c USING (customer_id))
+, moves AS (SELECT *, row_number() OVER w = 1 OR zip IS DISTINCT FROM lag(zip) OVER w OR state IS DISTINCT FROM lag(state) OVER w AS moved
+            FROM events WINDOW w AS (PARTITION BY person ORDER BY bought NULLS FIRST, order_id))
+, numbered AS (SELECT *, CAST(sum(moved::INT) OVER (PARTITION BY person ORDER BY bought NULLS FIRST, order_id) AS INT) AS version FROM moves)
+, runs AS (SELECT person, version, zip, state, min(bought) AS valid_from, count(*) AS order_count FROM numbered GROUP BY ALL)
+SELECT person AS customer_unique_id, version, zip AS customer_zip_code_prefix, state AS customer_state, valid_from,
+       lead(valid_from) OVER (PARTITION BY person ORDER BY version) AS valid_to, order_count FROM runs""")
+
+UNIFY_CITY_NAMES_SQL = _q("""
+, places AS (SELECT customer_state AS state, customer_city AS city FROM c_customers
+             UNION ALL SELECT seller_state, seller_city FROM c_sellers
+             UNION ALL SELECT geolocation_state, geolocation_city FROM c_geolocation)
+, spellings AS (SELECT state, city, count(*) AS row_count,
+                       regexp_replace(trim(lower(strip_accents(city))), '\\s+', ' ', 'g') AS folded FROM places GROUP BY ALL)
+SELECT state, city, first(city) OVER (PARTITION BY state, folded ORDER BY row_count DESC, city) AS unified_city, row_count FROM spellings""")

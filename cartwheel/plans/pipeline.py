@@ -35,6 +35,8 @@ from cartwheel.sources.warehouse import ErrorLog, Warehouse
 CLEAN_STAGES = (*INDEPENDENT_TABLES, "order_items")
 ANALYTICS_STAGES = ("customer_sales", "category_delivery_time")
 ANALYTICS_INPUTS = ("orders", "order_items", "customers", "products")
+REPORT_ROWS_SCHEMA = ("report string, category string, seller_id string, customer_state string, order_count bigint, "
+                      "total_sales double, average_order_value double, avg_delivery bigint, customer_count bigint")
 STAGE_STATUS_SCHEMA = "stage_name string, status string, row_count bigint"
 
 
@@ -62,8 +64,8 @@ def _publish(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
 class PublishedTables(CleanTables):
     """Clean tables that, once accepted, are written and then served from the written copy."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str):
-        super().__init__(spark, source_dir)
+    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, reader=None):
+        super().__init__(spark, source_dir, reader)
         self.out_dir = out_dir
 
     def _build(self, table: str) -> StageResult:
@@ -76,9 +78,12 @@ class PublishedTables(CleanTables):
             return StageResult(table, "failed", reason=f"{type(exc).__name__}: {exc}")
 
 
-def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
-    """Clean, check and write the nine tables and the two analytics tables."""
-    clean = PublishedTables(spark, source_dir, out_dir)
+def run_clean(spark: SparkSession, source_dir: str, out_dir: str, reader=None) -> CleanRun:
+    """Clean, check and write the nine tables and the two analytics tables.
+
+    ``reader`` gives raw tables by name; the default reads the Parquet tables in ``source_dir``.
+    """
+    clean = PublishedTables(spark, source_dir, out_dir, reader)
     clean.warm()
     statuses: list[tuple[str, str, int]] = []
     tables: dict[str, DataFrame] = {}
@@ -110,8 +115,8 @@ def run_clean(spark: SparkSession, source_dir: str, out_dir: str) -> CleanRun:
     return CleanRun(statuses, tables, clean)
 
 
-def write_reports(warehouse: Warehouse, out_dir: str) -> None:
-    """Run the three reports on the written warehouse and write each as a table."""
+def write_reports(warehouse: Warehouse, out_dir: str) -> dict[str, DataFrame]:
+    """Run the three reports on the written warehouse, write each as a table, and read them back."""
     fact = warehouse.read("fact_order_items")
     results = {
         "report_category_sales": category_sales(fact, warehouse.read("dim_products")),
@@ -120,21 +125,46 @@ def write_reports(warehouse: Warehouse, out_dir: str) -> None:
     }
     raise_first(run_parallel({n: (lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{out_dir}/{n}"))
                               for n, df in results.items()}))
+    return {n: warehouse.spark.read.schema(df.schema).parquet(f"{out_dir}/{n}") for n, df in results.items()}
 
 
-def run_end_to_end(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Raw tables to clean tables, analytics and the loaded warehouse; one status row per stage.
-
-    When the load succeeds the three reports run on the written warehouse and
-    are written under ``<out_dir>/reports``.
+@dataclass
+class WholeRun:
+    """Outcome of a whole job: status per stage, and the reports by name when the load succeeded."""
+
+    statuses: DataFrame
+    reports: dict[str, DataFrame]
+
+    def report_rows(self) -> DataFrame:
+        """All rows of the reports together; ``report`` names each row's, and columns it lacks are null."""
+        spark = self.statuses.sparkSession
+        rows = spark.createDataFrame([], REPORT_ROWS_SCHEMA)
+        for name, frame in self.reports.items():
+            named = frame.withColumn("report", F.lit(name.removeprefix("report_")))
+            rows = rows.unionByName(named, allowMissingColumns=True)
+        return rows
+
+
+def run_whole_job(spark: SparkSession, source_dir: str, out_dir: str, reader=None, warehouse: Warehouse | None = None) -> WholeRun:
+    """Raw tables to clean tables, analytics, the loaded warehouse and its three reports.
+
+    The caller chooses where raw tables come from (``reader``, see :func:`run_clean`) and
+    which warehouse they go to: files (the default, under ``<out_dir>/dw``), catalog tables
+    or a database.  When the load succeeds the reports run on the written warehouse and are
+    written under ``<out_dir>/reports``; else the warehouse stays as it was, and the error
+    log gains a row.
     """
-    run = run_clean(spark, source_dir, out_dir)
-    warehouse = Warehouse.parquet(spark, f"{out_dir}/dw")
-    log = ErrorLog(spark, f"{out_dir}/etl_error_log")
-    load = load_star(run.clean, warehouse, log)
-    if all(status == "ok" for _, status, _ in load.statuses):
-        write_reports(warehouse, f"{out_dir}/reports")
-    return spark.createDataFrame(run.statuses + load.statuses, STAGE_STATUS_SCHEMA)
+    run = run_clean(spark, source_dir, out_dir, reader)
+    warehouse = warehouse or Warehouse.parquet(spark, f"{out_dir}/dw")
+    load = load_star(run.clean, warehouse, ErrorLog(spark, f"{out_dir}/etl_error_log"))
+    loaded = all(status == "ok" for _, status, _ in load.statuses)
+    return WholeRun(spark.createDataFrame(run.statuses + load.statuses, STAGE_STATUS_SCHEMA),
+                    write_reports(warehouse, f"{out_dir}/reports") if loaded else {})
+
+
+def run_end_to_end(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """The whole job on Parquet tables and a Parquet warehouse; one status row per stage."""
+    return run_whole_job(spark, source_dir, out_dir).statuses
 
 
 def export_clean_csv(run: CleanRun, out_dir: str) -> list[tuple[str, int]]:

@@ -186,7 +186,7 @@ def raise_first(results: dict) -> None:
 
 
 class StarTables:
-    """The loaded warehouse of one raw input folder, loaded once per session."""
+    """The loaded warehouse of one raw input folder, loaded once per session and state of its files."""
 
     _shared: dict[tuple[int, str], "StarTables"] = {}
 
@@ -202,7 +202,7 @@ class StarTables:
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "StarTables":
         key = (id(spark), source_dir)
-        if key not in cls._shared:
+        if key not in cls._shared or cls._shared[key].clean is not CleanTables.of(spark, source_dir):
             cls._shared[key] = cls(spark, source_dir)
         return cls._shared[key]
 

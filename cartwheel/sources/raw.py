@@ -10,7 +10,7 @@ index inside that file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import PRODUCT_HEADER_FIXES, RAW_TABLES
@@ -33,6 +33,13 @@ def read_type(declared: str) -> str:
     return "string" if declared == "timestamp" else declared
 
 
+def _whole(column: str) -> Column:
+    """A whole-number column stored as doubles; a fraction in it fails the read, NaN is null."""
+    value = F.col(column)
+    return F.when(F.isnan(value), None).when(value == F.floor(value), value.cast("bigint")).when(
+        value.isNotNull(), F.raise_error(F.concat(F.lit(f"{column} is not a whole number: "), value.cast("string"))).cast("bigint"))
+
+
 def bind_declared(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the declared columns of raw table ``name`` by name, cast to their read types.
 
@@ -51,7 +58,9 @@ def bind_declared(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataF
     extra = [c for c in present if c not in want]
     if missing or extra:
         raise SchemaMismatch(f"{name}: missing columns {missing}, unexpected columns {extra}")
-    cols = [F.col(c).cast(read_type(t)).alias(c) for c, t in declared]
+    kinds = dict(df.dtypes)
+    cols = [(_whole(c) if t == "bigint" and kinds[c] in ("double", "float") else F.col(c).cast(read_type(t))).alias(c)
+            for c, t in declared]
     return df.select(*cols, *keep)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import analytics, behaviour, checks, cleaning, duckdb_sql as sql, pipeline, reports, warehouse
+from cartwheel.plans import analytics, baskets, behaviour, checks, cities, cleaning, duckdb_sql as sql, persons, pipeline, reports, warehouse
 from cartwheel.streaming import jobs as streams
 from compare import duckdb_rows, mismatches
 
@@ -57,6 +57,9 @@ CASES = {
     "cohort_retention": (behaviour.cohort_retention_table, sql.COHORT_RETENTION_SQL),
     "shipping_lanes": (behaviour.shipping_lanes_table, sql.SHIPPING_LANES_SQL),
     "review_word_scores": (behaviour.review_word_scores_table, sql.REVIEW_WORD_SCORES_SQL),
+    "products_bought_together": (baskets.products_bought_together_table, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "person_location_history": (persons.person_location_history_table, sql.PERSON_LOCATION_HISTORY_SQL),
+    "unify_city_names": (cities.unify_city_names_table, sql.UNIFY_CITY_NAMES_SQL),
     "customer_spend_stream": (streams.customer_spend_stream, sql.CUSTOMER_SPEND_STREAM_SQL),
     "category_delivery_stream": (streams.category_delivery_stream, sql.CATEGORY_DELIVERY_STREAM_SQL),
     "daily_orders_stream": (streams.daily_orders_stream, sql.DAILY_ORDERS_STREAM_SQL),
@@ -99,7 +102,7 @@ def broken_sellers_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["load_warehouse", "report_category_sales", "monthly_category_sales",
+@pytest.mark.parametrize("name", ["load_warehouse", "monthly_category_sales",
                                   "check_foreign_keys", "clean_all_tables", "fact_order_items", "dim_sellers"])
 def test_rejected_sellers_block_only_their_dependants(spark, broken_sellers_dir, name):
     job, statement = CASES[name]
@@ -107,7 +110,9 @@ def test_rejected_sellers_block_only_their_dependants(spark, broken_sellers_dir,
     rows = [tuple(r) for r in df.collect()]
     duck_cols, duck_rows = duckdb_rows(broken_sellers_dir, statement)
     assert mismatches(df.columns, rows, duck_cols, duck_rows) == []
-    if name == "report_category_sales":
-        assert rows == []
     if name == "monthly_category_sales":
         assert rows
+
+
+def test_a_rejected_load_gives_empty_reports(spark, broken_sellers_dir):
+    assert reports.report_category_sales(spark, broken_sellers_dir).count() == 0
