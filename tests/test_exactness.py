@@ -4,17 +4,45 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.functions.numeric import exact_sum
 from cartwheel.functions.time import parse_timestamp
+from cartwheel.plans.analytics import customer_lifetime_spend
+from cartwheel.plans.checks import _bad_value
+from cartwheel.plans.cleaning import CleanTables
 from cartwheel.plans.pipeline import VersionedTable
 from cartwheel.sources.csv import read_csv_folder, write_csv_folder
+from cartwheel.sources.raw import read_raw
 
 
 def test_sums_keep_tiny_and_huge_amounts(spark):
-    rows = spark.createDataFrame([("a", 0.00004)] * 3 + [("b", 1e15), ("b", 0.5)], "k string, price double")
-    assert dict(rows.groupBy("k").agg(exact_sum("price")).collect()) == {"a": 0.00012, "b": 1e15 + 0.5}
+    items = spark.createDataFrame([("o1", 4e-11, 0.0)] * 3 + [("o2", 1e18, 1.0), ("o2", 1e18, 1.0)],
+                                  "order_id string, price double, freight_value double")
+    orders = spark.createDataFrame([("o1", "c1", None), ("o2", "c2", None)],
+                                   "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz")
+    customers = spark.createDataFrame([("c1", "a"), ("c2", "b")], "customer_id string, customer_unique_id string")
+    spend = {row["customer_unique_id"]: row["total_spend"] for row in customer_lifetime_spend(items, orders, customers).collect()}
+    assert spend == {"a": pytest.approx(1.2e-10), "b": 2e18}
+
+
+def test_a_fraction_is_no_whole_number(spark, scratch_dir):
+    """A zip prefix of 12.7, made up here, is reported and not read as 12."""
+    rows = spark.createDataFrame([("s1", 1200.0, "x", "SP"), ("s2", 12.7, "x", "SP"), ("s3", None, "x", "SP")],
+                                 "seller_id string, seller_zip_code_prefix double, seller_city string, seller_state string")
+    rows.where("seller_id <> 's2'").write.parquet(f"{scratch_dir}/whole/raw_sellers.parquet")
+    rows.write.parquet(f"{scratch_dir}/mixed/raw_sellers.parquet")
+    assert {row[1] for row in read_raw(spark, f"{scratch_dir}/whole", "raw_sellers").collect()} == {1200, None}
+    assert rows.where(_bad_value("seller_zip_code_prefix", "bigint", "double")).count() == 1
+    assert not CleanTables.of(spark, f"{scratch_dir}/mixed").has("sellers")
+
+
+def test_results_follow_changed_files(spark, scratch_dir):
+    rows = spark.createDataFrame([(f"s{k}", 1200, "x", "SP") for k in range(9)],
+                                 "seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string")
+    for count in (9, 4):
+        rows.limit(count).write.mode("overwrite").parquet(f"{scratch_dir}/raw_sellers.parquet")
+        assert CleanTables.of(spark, scratch_dir).get("sellers").count() == count
 
 
 def test_csv_stamps_keep_their_fraction(spark, scratch_dir):
