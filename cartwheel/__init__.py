@@ -8,6 +8,6 @@ on it.  Everything is expressed with DataFrame and SQL operators so that Spark's
 optimizer plans the work and it scales with the cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["__version__"]

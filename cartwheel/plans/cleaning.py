@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import slugify, title_case
@@ -99,10 +99,8 @@ def length_medians(sized: DataFrame) -> DataFrame:
     return sized.agg(*[F.median(c).cast("double").alias(c) for c in LENGTH_COLUMNS])
 
 
-def prepare_products(raw: DataFrame) -> DataFrame:
-    """Drop unsized products, then fill category, lengths (by median) and photos."""
-    sized = nan_to_null(sized_products(raw), list(LENGTH_COLUMNS))
-    medians = length_medians(sized).first()
+def fill_products(sized: DataFrame, medians: Row | dict) -> DataFrame:
+    """Fill missing categories, photo counts and lengths; lengths stay missing where ``medians`` holds none."""
     fills = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double")) for c in LENGTH_COLUMNS}
     return sized.withColumns({
         "product_category_name": F.coalesce(F.col("product_category_name"), F.lit("unknown")),
@@ -111,6 +109,12 @@ def prepare_products(raw: DataFrame) -> DataFrame:
     })
 
 
+def prepare_products(raw: DataFrame) -> DataFrame:
+    """Drop unsized products, then fill category, lengths (by median) and photos."""
+    sized = nan_to_null(sized_products(raw), list(LENGTH_COLUMNS))
+    return fill_products(sized, length_medians(sized).first())
+
+
 def prepare_category_translation(raw: DataFrame) -> DataFrame:
     """Drop exact repeats, name the null source ``unknown``, slug both names."""
     rows = raw.distinct()
