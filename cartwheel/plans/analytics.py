@@ -296,25 +296,34 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def customer_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the sales of every person, line by line, and return them; no rows when an input is rejected."""
     c = _clean(spark, source_dir, "order_items", "orders", "customers")
     if not all(c.has(t) for t in ("order_items", "orders", "customers")):
         return _empty(spark, ddl(CUSTOMER_SALES_COLUMNS))
-    return customer_sales(c.get("order_items"), c.get("orders"), c.get("customers"))
+    return c.written("window_customer_sales", customer_sales(c.get("order_items"), c.get("orders"), c.get("customers")))
 
 
 def category_delivery_time_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the delivery times of every category, line by line, and return them; no rows when an input is rejected."""
     c = _clean(spark, source_dir, "order_items", "orders", "products")
     if not all(c.has(t) for t in ("order_items", "orders", "products")):
         return _empty(spark, ddl(CATEGORY_DELIVERY_COLUMNS))
-    return category_delivery_time(c.get("order_items"), c.get("orders"), c.get("products"))
+    return c.written("window_category_delivery_time",
+                     category_delivery_time(c.get("order_items"), c.get("orders"), c.get("products")))
+
+
+def _delivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines that category_delivery_time has, without its rolling means."""
+    c = _clean(spark, source_dir, "order_items", "orders", "products")
+    return delivered_lines(c.frame_or_empty("order_items"), c.frame_or_empty("orders"), c.frame_or_empty("products"))
 
 
 def category_delivery_median_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return category_delivery_median(category_delivery_time_table(spark, source_dir))
+    return category_delivery_median(_delivered_lines(spark, source_dir))
 
 
 def approx_category_delivery_quantiles_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_category_delivery_quantiles(category_delivery_time_table(spark, source_dir))
+    return approx_category_delivery_quantiles(_delivered_lines(spark, source_dir))
 
 
 def approx_state_persons_table(spark: SparkSession, source_dir: str) -> DataFrame:

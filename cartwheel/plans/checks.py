@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.time import parse_timestamp
 from cartwheel.operators.quality import rule_violations
 from cartwheel.plans.cleaning import CleanTables
-from cartwheel.plans.warehouse import StarTables, star_frames
+from cartwheel.plans.warehouse import StarTables, fact_order_items_table, star_frames
 from cartwheel.schemas import (
     CONTRACTS,
     PRODUCT_HEADER_FIXES,
@@ -235,20 +235,17 @@ def validation_report_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation_report(CleanTables.of(spark, source_dir))
 
 
-def _star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return star_frames(spark, source_dir)
-
-
 def check_primary_keys_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_primary_keys(_star_tables(spark, source_dir))
+    return check_primary_keys(star_frames(spark, source_dir))
 
 
 def check_foreign_keys_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_foreign_keys(_star_tables(spark, source_dir))
+    """The fact is written first, so that it is built once for all of its references."""
+    return check_foreign_keys(star_frames(spark, source_dir) | {"fact_order_items": fact_order_items_table(spark, source_dir)})
 
 
 def check_warehouse_columns_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return check_warehouse_columns(_star_tables(spark, source_dir))
+    return check_warehouse_columns(star_frames(spark, source_dir))
 
 
 def conform_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from cartwheel.functions.time import elapsed_days, parse_timestamp
 from cartwheel.operators.quality import ContractViolation, check_table, conform, drop_raw_text, raw_text_column
 from cartwheel.operators.transforms import keep_first, nan_to_null
 from cartwheel.schemas import CONTRACTS, INDEPENDENT_TABLES, PRODUCT_HEADER_FIXES, RAW_OF, RAW_TABLES, ddl
-from cartwheel.session import folder_state, run_parallel
+from cartwheel.session import folder_state, job_dir, run_parallel
 from cartwheel.sources.raw import ORDER_COLUMNS, raw_path, read_raw
 
 ORDER_STAMPS = (
@@ -221,6 +221,7 @@ class CleanTables:
         self.source_dir = source_dir
         self._reader = reader or (lambda name, with_order=False: read_raw(spark, source_dir, name, with_order))
         self._results: dict[str, StageResult] = {}
+        self._written: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "CleanTables":
@@ -301,6 +302,14 @@ class CleanTables:
             return res.frame
         return empty_frame(self.spark, CONTRACTS[table].columns)
 
+    def written(self, name: str, frame: DataFrame) -> DataFrame:
+        """The table ``name``, replaced by ``frame`` and read back; done once until the raw files change."""
+        if name not in self._written:
+            path = f"{job_dir(self.spark, 'tables', self.source_dir)}/{name}"
+            frame.write.mode("overwrite").parquet(path)
+            self._written[name] = self.spark.read.schema(frame.schema).parquet(path)
+        return self._written[name]
+
     def all_results(self) -> list[StageResult]:
         self.warm()
         return [self.result(t) for t in (*INDEPENDENT_TABLES, "order_items")]
@@ -308,10 +317,12 @@ class CleanTables:
 
 def _clean(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return CleanTables.of(spark, source_dir).frame_or_empty(table)
+        clean = CleanTables.of(spark, source_dir)
+        return clean.written(f"clean_{table}", clean.get(table)) if clean.has(table) else clean.frame_or_empty(table)
 
     job.__name__ = f"clean_{table}"
-    job.__doc__ = f"The clean {table} table of ``source_dir``; no rows when its contract rejects it."
+    job.__doc__ = (f"Write the clean {table} table of ``source_dir`` and return it; when its contract rejects it, "
+                   "there are no rows and nothing is written.")
     return job
 
 

@@ -186,42 +186,38 @@ def report_state_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_orders(s.table("fact_order_items"), s.table("dim_customers"))
 
 
-def _built(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return star_frames(spark, source_dir)
-
-
 def monthly_category_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_products", "dim_date")
     return monthly_category_sales(s["fact_order_items"], s["dim_products"], s["dim_date"])
 
 
 def quarterly_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_date")
     return quarterly_sales(s["fact_order_items"], s["dim_date"])
 
 
 def weekday_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_date")
     return weekday_sales(s["fact_order_items"], s["dim_date"])
 
 
 def seller_state_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_sellers")
     return seller_state_sales(s["fact_order_items"], s["dim_sellers"])
 
 
 def state_monthly_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_customers", "dim_date")
     return state_monthly_orders(s["fact_order_items"], s["dim_customers"], s["dim_date"])
 
 
 def seller_monthly_running_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_date")
     return seller_monthly_running_sales(s["fact_order_items"], s["dim_date"])
 
 
 def seller_customer_distance_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _built(spark, source_dir)
+    s = star_frames(spark, source_dir, "fact_order_items", "dim_sellers", "dim_customers")
     clean = CleanTables.of(spark, source_dir)
     if clean.has("geolocation"):
         cent = zip_centroids(clean.get("geolocation"))
@@ -232,4 +228,4 @@ def seller_customer_distance_report(spark: SparkSession, source_dir: str) -> Dat
 
 
 def customer_geo_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_geo_coverage(_built(spark, source_dir)["dim_customers"])
+    return customer_geo_coverage(star_frames(spark, source_dir, "dim_customers")["dim_customers"])

@@ -116,17 +116,27 @@ def fact_order_items(items: DataFrame, orders: DataFrame, payments: DataFrame |
     return conform_star(out, "fact_order_items")
 
 
+# The clean tables each star table is built from, and those it can do without.
+STAR_INPUTS = {
+    "dim_date": (("orders",), ()),
+    "dim_customers": (("customers",), ("geolocation",)),
+    "dim_products": (("products",), ("category_translation",)),
+    "dim_sellers": (("sellers",), ()),
+    "fact_order_items": (("order_items", "orders"), ()),
+}
+STAR_BUILDERS = {"dim_date": dim_date, "dim_customers": dim_customers, "dim_products": dim_products,
+                 "dim_sellers": dim_sellers, "fact_order_items": fact_order_items}
+
+
+def build_star_table(clean: CleanTables, name: str) -> DataFrame:
+    """Build one star table from the clean tables (lazy)."""
+    needed, optional = STAR_INPUTS[name]
+    return STAR_BUILDERS[name](*[clean.get(t) for t in needed], *[clean.get(t) if clean.has(t) else None for t in optional])
+
+
 def build_star(clean: CleanTables) -> dict[str, DataFrame]:
     """Build the five star tables from the clean tables (lazy)."""
-    geo = clean.get("geolocation") if clean.has("geolocation") else None
-    trans = clean.get("category_translation") if clean.has("category_translation") else None
-    return {
-        "dim_date": dim_date(clean.get("orders")),
-        "dim_customers": dim_customers(clean.get("customers"), geo),
-        "dim_products": dim_products(clean.get("products"), trans),
-        "dim_sellers": dim_sellers(clean.get("sellers")),
-        "fact_order_items": fact_order_items(clean.get("order_items"), clean.get("orders")),
-    }
+    return {name: build_star_table(clean, name) for name in STAR_ORDER}
 
 
 STATUS_SCHEMA = "table_name string, status string, row_count bigint"
@@ -223,22 +233,21 @@ class StarTables:
         return self.spark.createDataFrame([], ddl(STAR_TABLES[name].columns))
 
 
-def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date dimension of ``source_dir``'s clean orders."""
+def _star_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Write one star table and return it; no rows, and nothing written, when an input it needs is rejected."""
     clean = CleanTables.of(spark, source_dir)
-    if not clean.has("orders"):
-        return spark.createDataFrame([], ddl(STAR_TABLES["dim_date"].columns))
-    return dim_date(clean.get("orders"))
+    frame = star_frames(spark, source_dir, name)[name]
+    return clean.written(name, frame) if all(clean.has(t) for t in STAR_INPUTS[name][0]) else frame
+
+
+def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the date dimension of ``source_dir``'s clean orders and return it."""
+    return _star_job(spark, source_dir, "dim_date")
 
 
 def dim_customers_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension: clean customers with zip centroids of clean geolocation."""
-    clean = CleanTables.of(spark, source_dir)
-    clean.warm("customers", "geolocation")
-    if not clean.has("customers"):
-        return spark.createDataFrame([], ddl(STAR_TABLES["dim_customers"].columns))
-    geo = clean.get("geolocation") if clean.has("geolocation") else None
-    return dim_customers(clean.get("customers"), geo)
+    """Write the customer dimension, clean customers with zip centroids of clean geolocation, and return it."""
+    return _star_job(spark, source_dir, "dim_customers")
 
 
 def dim_customers_ungeocoded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,13 +259,8 @@ def dim_customers_ungeocoded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_products_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product dimension: clean products with the English name from the clean lookup."""
-    clean = CleanTables.of(spark, source_dir)
-    clean.warm("products", "category_translation")
-    if not clean.has("products"):
-        return spark.createDataFrame([], ddl(STAR_TABLES["dim_products"].columns))
-    trans = clean.get("category_translation") if clean.has("category_translation") else None
-    return dim_products(clean.get("products"), trans)
+    """Write the product dimension, with English names from the clean lookup, and return it."""
+    return _star_job(spark, source_dir, "dim_products")
 
 
 def dim_products_untranslated(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,38 +272,26 @@ def dim_products_untranslated(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def dim_sellers_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seller dimension: the clean sellers unchanged."""
-    clean = CleanTables.of(spark, source_dir)
-    if not clean.has("sellers"):
-        return spark.createDataFrame([], ddl(STAR_TABLES["dim_sellers"].columns))
-    return dim_sellers(clean.get("sellers"))
+    """Write the seller dimension, the clean sellers unchanged, and return it."""
+    return _star_job(spark, source_dir, "dim_sellers")
 
 
 def fact_order_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line-grain fact of ``source_dir``'s clean lines and orders."""
-    clean = CleanTables.of(spark, source_dir)
-    clean.warm("order_items", "orders")
-    if not (clean.has("order_items") and clean.has("orders")):
-        return spark.createDataFrame([], ddl(STAR_TABLES["fact_order_items"].columns))
-    return fact_order_items(clean.get("order_items"), clean.get("orders"))
+    """Write the line-grain fact of ``source_dir``'s clean lines and orders and return it."""
+    return _star_job(spark, source_dir, "fact_order_items")
 
 
-def star_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five star tables as built from the clean tables, without loading them.
+def star_frames(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Star tables (by default all five) as built from the clean tables, without loading them.
 
-    Each is available when its own clean inputs were accepted (no rows
-    otherwise), whatever happened to the others - unlike the loaded
-    warehouse, which is all or nothing.
+    Only the clean tables that they are built from are read and checked.  Each is available
+    when the inputs it needs were accepted (no rows otherwise), whatever happened to the
+    others - unlike the loaded warehouse, which is all or nothing.
     """
-    clean = CleanTables.of(spark, source_dir)
-    clean.warm()
-    return {
-        "dim_date": dim_date_table(spark, source_dir),
-        "dim_customers": dim_customers_table(spark, source_dir),
-        "dim_products": dim_products_table(spark, source_dir),
-        "dim_sellers": dim_sellers_table(spark, source_dir),
-        "fact_order_items": fact_order_items_table(spark, source_dir),
-    }
+    clean, names = CleanTables.of(spark, source_dir), names or STAR_ORDER
+    clean.warm(*dict.fromkeys(t for name in names for tables in STAR_INPUTS[name] for t in tables))
+    return {name: build_star_table(clean, name) if all(clean.has(t) for t in STAR_INPUTS[name][0])
+            else spark.createDataFrame([], ddl(STAR_TABLES[name].columns)) for name in names}
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

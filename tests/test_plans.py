@@ -6,8 +6,15 @@ import contextlib
 import io
 import re
 
-from cartwheel.plans.analytics import category_delivery_time_table, customer_sales_table
-from cartwheel.plans.reports import report_category_sales, report_state_orders
+from cartwheel.plans.analytics import category_delivery_time, customer_sales
+from cartwheel.plans.cleaning import CleanTables
+from cartwheel.plans.reports import quarterly_sales_report, report_category_sales, report_state_orders
+
+
+def _window_analytics(spark, source):
+    clean = CleanTables.of(spark, source)
+    items, orders = clean.get("order_items"), clean.get("orders")
+    return [customer_sales(items, orders, clean.get("customers")), category_delivery_time(items, orders, clean.get("products"))]
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -27,8 +34,8 @@ def _scans(plan: str, table: str) -> list[str]:
 
 
 def test_no_python_evaluation_in_heavy_jobs(spark, sf001):
-    for job in (customer_sales_table, category_delivery_time_table, report_category_sales):
-        plan = _plan(job(spark, sf001))
+    for df in (*_window_analytics(spark, sf001), report_category_sales(spark, sf001)):
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -40,8 +47,14 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_windows_always_have_a_partition_key(spark, sf001):
-    for job in (customer_sales_table, category_delivery_time_table):
-        plan = _plan(job(spark, sf001), "simple")
+    for df in _window_analytics(spark, sf001):
+        plan = _plan(df, "simple")
         windows = [line for line in plan.splitlines() if line.lstrip(" :+-()0-9").startswith("Window [")]
         assert windows
         assert not [w for w in windows if re.search(r"\], \[\], \[", w)]
+
+
+def test_a_report_checks_only_the_tables_it_is_built_from(spark, sf001):
+    CleanTables.forget()
+    quarterly_sales_report(spark, sf001)
+    assert set(CleanTables.of(spark, sf001)._results) == {"orders", "order_payments", "order_items"}

@@ -120,3 +120,17 @@ def test_catalog_and_jdbc_warehouses_round_trip(spark):
             back = target.read(name)
             assert back.columns == frame.columns
             assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
+
+
+def test_single_table_jobs_write_their_tables_anew_when_raw_files_change(spark, scratch_dir):
+    from cartwheel.plans.cleaning import clean_sellers
+    from cartwheel.plans.warehouse import dim_sellers_table
+    from cartwheel.session import job_dir
+    from cartwheel.sources.raw import raw_path
+    from rawdata import base_tables, frames
+
+    sellers, folder = base_tables()["raw_sellers"], job_dir(spark, "tables", scratch_dir)
+    for rows in (sellers, sellers[:1]):
+        frames(spark, {"raw_sellers": rows})["raw_sellers"].write.mode("overwrite").parquet(raw_path(scratch_dir, "raw_sellers"))
+        for name, job in (("clean_sellers", clean_sellers), ("dim_sellers", dim_sellers_table)):
+            assert job(spark, scratch_dir).count() == len(rows) == spark.read.parquet(f"{folder}/{name}").count()
