@@ -12,6 +12,7 @@ import os
 import struct
 import unicodedata
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,6 +38,8 @@ TEXTS_AT_ONCE = 1024
 CACHED_WORDS = 500_000
 #: Marks at the end of a word.  A capital I with dot ends in another mark once it is lower-cased.
 LAST_MARKS = r"([^\PL\x{130}]|\pN)([!-/:-@\[-`{-~]+) "
+#: Its lower case depends on the letters around it.
+SIGMA = "\N{GREEK CAPITAL LETTER SIGMA}"
 
 
 class TokenShard:
@@ -51,8 +54,9 @@ class TokenShard:
         at += table
         self.blocks = -(-self.size // (8 * BLOCK_BYTES))
         directory = np.frombuffer(content, "<u8", 2 * self.levels * self.blocks, at).reshape(2, self.levels, self.blocks)
-        self.offsets, self.ones = directory  # where each block starts; ones of its plane before it
+        offsets, self.ones = directory  # where each block starts; ones of its plane before it
         self.data = memoryview(content)[at + directory.nbytes:]
+        self.limits = [*offsets.ravel().tolist(), len(self.data)]
         self._block = lru_cache(maxsize=256)(self._unpack)
         self.totals = [int(self.ones[k, -1]) + int(self._block(k, self.blocks - 1).sum()) if self.blocks else 0
                        for k in range(self.levels)]
@@ -67,8 +71,9 @@ class TokenShard:
         press = zstandard.ZstdCompressor().compress
         table = press(sink.getvalue().to_pybytes())
         offsets, ones, blocks, at = [], [], [], 0
+        ids = ids.astype(np.min_scalar_type((1 << levels) - 1))
         for level in reversed(range(levels)):
-            bits = (ids >> level & 1).astype(bool)
+            bits = (ids & (1 << level)).astype(bool)
             packed, before = np.packbits(bits, bitorder="little"), 0
             for begin in range(0, len(packed), BLOCK_BYTES):
                 block = packed[begin:begin + BLOCK_BYTES].tobytes()
@@ -77,13 +82,16 @@ class TokenShard:
                 before += int(np.bitwise_count(packed[begin:begin + BLOCK_BYTES]).sum())
                 blocks.append(press(block))
                 at += len(blocks[-1])
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
         return b"".join([struct.pack(HEADER, MAGIC, task, number, len(ids), levels, len(table)), table,
                          np.array([offsets, ones], "<u8").tobytes(), *blocks])
 
+    def _packed(self, level: int, block: int) -> bytes:
+        at = level * self.blocks + block
+        return zstandard.decompress(self.data[self.limits[at]:self.limits[at + 1]])
+
     def _unpack(self, level: int, block: int) -> np.ndarray:
-        raw = zstandard.ZstdDecompressor().decompressobj().decompress(self.data[int(self.offsets[level, block]):])
-        return np.unpackbits(np.frombuffer(raw, np.uint8), bitorder="little", count=min(
+        return np.unpackbits(np.frombuffer(self._packed(level, block), np.uint8), bitorder="little", count=min(
             8 * BLOCK_BYTES, self.size - 8 * BLOCK_BYTES * block))
 
     def _ones_before(self, level: int, position: int) -> int:
@@ -143,16 +151,16 @@ class TokenShard:
 
     def tokens(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.size, np.uint32)
-        unpack = zstandard.ZstdDecompressor().decompressobj
+        values = np.zeros(self.size, np.min_scalar_type((1 << self.levels) - 1))
         for level in reversed(range(self.levels)):  # undo the sorting of one plane after the other
-            plane = np.frombuffer(b"".join(unpack().decompress(self.data[int(at):]) for at in self.offsets[level]), np.uint8)
+            plane = np.frombuffer(b"".join([self._packed(level, block) for block in range(self.blocks)]), np.uint8)
             bits = np.unpackbits(plane, bitorder="little", count=self.size).view(bool)
             zeros = self.size - self.totals[level]
             below, values = values, np.empty_like(values)
-            values[bits] = below[zeros:] | np.uint32(1 << self.levels - 1 - level)
+            below[zeros:] |= values.dtype.type(1 << self.levels - 1 - level)
+            values[bits] = below[zeros:]
             values[~bits] = below[:zeros]
-        return values
+        return values.astype(np.uint32)
 
 
 class WordEncoder:
@@ -171,24 +179,21 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
-        self.alphabet = {b: 256 + k for k, b in enumerate(hidden)}
+        codes = {b: 256 + k for k, b in enumerate(hidden)}
+        self.alphabet = "".join([chr(codes.get(b, b)) for b in range(256)])
         self.words = WordIds(self._encode_words, CACHED_WORDS)
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        return tuple([token.id for token in self.tokenizer.model.tokenize(piece)])
-
-    def _letters(self, word: str) -> tuple[int, ...] | None:
-        """Ids of a word that is a single piece, else None."""
-        if word.isascii():
-            return self._piece(word.lower()) if word.isalpha() or not word else None
-        low = word.lower()
-        if not low.isalpha() or "\N{GREEK CAPITAL LETTER SIGMA}" in word or not unicodedata.is_normalized("NFC", word):
-            return None
-        return self._piece(low.encode().decode("latin-1").translate(self.alphabet))
-
     def _encode_words(self, words: list[str]) -> list[tuple[int, ...] | None]:
-        found = list(map(self._letters, words))
-        rest = [k for k, ids in enumerate(found) if ids is None]
+        """Ids of distinct words without line breaks, prepared all at once."""
+        text = "\n".join(words)
+        low = text.lower()
+        single = [word.isalpha() or not word for word in low.split("\n")]
+        if SIGMA in text or not unicodedata.is_normalized("NFC", text):
+            single = [one and SIGMA not in word and unicodedata.is_normalized("NFC", word) for one, word in zip(single, words)]
+        pieces = charmap_decode(low.encode(), "strict", self.alphabet)[0].split(self.alphabet[ord("\n")])
+        tokenize = self.tokenizer.model.tokenize
+        found = [tuple([token.id for token in tokenize(piece)]) if one else None for one, piece in zip(single, pieces)]
+        rest = [k for k, one in enumerate(single) if not one]
         for k, result in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
             found[k] = tuple(result.ids)
         return found

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -274,6 +275,28 @@ def test_wavelet_matrix_answers():
     assert [shard.find(9, k) for k in (0, 50, len(places) - 1)] == places[[0, 50, -1]].tolist()
 
 
+def test_token_shard_unpacks_each_block_from_its_own_bytes(monkeypatch):
+    """Reading a whole file hands the decompressor no more bytes than the file has."""
+    ids = np.random.default_rng(5).integers(0, 700, 300_000)
+    content = tokenshards.TokenShard.build(ids, pa.table({"id": [1], "tokens": [len(ids)]}))
+    shard, handed = tokenshards.TokenShard(content + b"\n"), []
+
+    unpacker = zstandard.ZstdDecompressor()
+
+    class Counting:
+        def decompressobj(self):
+            return self
+
+        def decompress(self, data):
+            handed.append(len(data))
+            return unpacker.decompressobj().decompress(data)
+
+    monkeypatch.setattr(zstandard, "ZstdDecompressor", Counting)
+    monkeypatch.setattr(zstandard, "decompress", lambda data: Counting().decompress(data))
+    assert (shard.tokens() == ids).all()
+    assert 0 < sum(handed) <= len(content) + 1
+
+
 def test_archives(spark):
     pages = [(1, "http://a/ b", "<p>é</p>" * 9), (2, None, None), (3, "u", ""), (4, "u", "<p>é</p>" * 9), (5, "u", "x\r\n\r\ny")]
     pages += [(k, "u", f"<html>{k}" + "<div>page</div>" * 30) for k in range(10, 60)]
